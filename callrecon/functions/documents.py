@@ -18,89 +18,64 @@ from pyspark.sql import functions as F
 
 from callrecon.functions.text import _col
 
-# One token of the document: a double-quoted string, a single-quoted string,
-# a bare word, a run of other characters, or a lone quote (kept so that
-# truncated text stays malformed).
-_TOKEN = r"""(?s)"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|\w+|[^"'\w]+|["']"""
+# A complete string literal in either quote style (possessive, so a long
+# string is consumed without backtracking).
+_STRING = r"""(?s)"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 
 # Backslash escapes preceded by an even number of backslashes.
 _EVEN = r"(?<!\\)((?:\\\\)*+)"
 
+# JSON reader options: single-quoted strings, Python's \' escape and raw
+# control characters inside strings are accepted.
+_READER_OPTIONS = {
+    "allowSingleQuotes": "true",
+    "allowBackslashEscapingAnyCharacter": "true",
+    "allowUnquotedControlChars": "true",
+}
 
-def _json_string_body(body: Column, single_quoted: bool) -> Column:
-    """Rewrite the inside of a Python string literal as a JSON string body."""
-    escaped = body
-    # \' is a Python escape only.
-    escaped = F.regexp_replace(escaped, _EVEN + r"\\'", "$1'")
-    # \xNN is written as the JSON escape \u00NN.
-    escaped = F.regexp_replace(escaped, _EVEN + r"\\x([0-9A-Fa-f]{2})", "$1\\\\u00$2")
-    # Python's \a and \v.
-    escaped = F.regexp_replace(escaped, _EVEN + r"\\a", "$1\\\\u0007")
-    escaped = F.regexp_replace(escaped, _EVEN + r"\\v", "$1\\\\u000b")
-    # Any other escape JSON does not know is a literal backslash in Python.
-    escaped = F.regexp_replace(escaped, _EVEN + r'\\([^"\\/bfnrtu])', "$1\\\\\\\\$2")
-    out = F.when(F.instr(body, "\\") > 0, escaped).otherwise(body)
-    if single_quoted:
-        # An unescaped double quote must be escaped in JSON.
-        out = F.when(F.instr(out, '"') > 0, F.regexp_replace(out, _EVEN + '"', '$1\\\\"')).otherwise(out)
-    # Raw control characters must be escaped in JSON.
-    controls = F.regexp_replace(out, "\t", "\\\\t")
-    controls = F.regexp_replace(controls, "\n", "\\\\n")
-    controls = F.regexp_replace(controls, "\r", "\\\\r")
-    return F.when(out.rlike("[\t\n\r]"), controls).otherwise(out)
-
-
-def loose_json_text(c: Column | str) -> Column:
-    """JSON text of a JSON or Python-literal document (NULL stays NULL)."""
-    tokens = F.regexp_extract_all(_col(c), F.lit(_TOKEN), 0)
-
-    def rewrite(tok: Column) -> Column:
-        n = F.length(tok)
-        inner = F.substring(tok, F.lit(2), n - 2)
-        is_string = (n >= 2) & (
-            (F.startswith(tok, F.lit('"')) & F.endswith(tok, F.lit('"')))
-            | (F.startswith(tok, F.lit("'")) & F.endswith(tok, F.lit("'")))
-        )
-        single = F.startswith(tok, F.lit("'"))
-        return (
-            F.when(is_string & single, F.concat(F.lit('"'), _json_string_body(inner, True), F.lit('"')))
-            .when(is_string, F.concat(F.lit('"'), _json_string_body(inner, False), F.lit('"')))
-            .when(tok == "True", F.lit("true"))
-            .when(tok == "False", F.lit("false"))
-            .when(tok == "None", F.lit("null"))
-            .otherwise(tok)
-        )
-
-    return F.array_join(F.transform(tokens, rewrite), "")
-
-
-def _parse_whole(text: Column) -> Column:
-    """VARIANT of ``text`` when it is exactly one JSON value, else NULL.
-
-    ``try_parse_json`` alone stops after the first value and ignores what
-    follows, so the text is parsed as the only element of an array.
+# Python's bare words and their JSON spelling.
+_PYTHON_WORDS = (("True", "true"), ("False", "false"), ("None", "null"))
+
+
+def _bare_word(word: str) -> str:
+    """Pattern matching ``word`` outside string literals.
+
+    ``\\G`` chains each match to the end of the previous one, and the lazy
+    prefix consumes whole strings as single units, so a word inside a string
+    is never a candidate.
     """
-    arr = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(arr) == 1, F.get(arr, 0))
+    return r"(?s)\G((?:" + _STRING[4:] + r"|[^\"'])*?)(?<![\w])" + word + r"(?![\w])"
 
 
-def parse_document(c: Column | str) -> Column:
-    """VARIANT of a JSON or Python-literal document; NULL when unreadable.
+def python_literal_as_json(c: Column | str) -> Column:
+    """Rewrite Python-only syntax so the lenient JSON reader accepts it.
 
-    Valid JSON is left as it is by the rewrite, so it is parsed directly and
-    only the other documents pay for the token pass.
+    \\xNN escapes become \\u00NN, and the bare words True, False and None
+    outside strings become true, false and null.  Text inside strings is
+    never altered, and valid JSON passes through unchanged.
     """
     c = _col(c)
-    return F.coalesce(_parse_whole(c), _parse_whole(loose_json_text(c)))
-
+    out = F.when(
+        F.instr(c, "\\x") > 0, F.regexp_replace(c, _EVEN + r"\\x([0-9A-Fa-f]{2})", "$1\\\\u00$2")
+    ).otherwise(c)
+    for word, json_word in _PYTHON_WORDS:
+        out = F.when(F.instr(out, word) > 0, F.regexp_replace(out, _bare_word(word), "$1" + json_word)).otherwise(out)
+    return out
 
-def variant_kind(v: Column) -> Column:
-    """Type name of a VARIANT value ('STRING', 'BOOLEAN', 'VOID', 'OBJECT<…>', …)."""
-    return F.schema_of_variant(v)
 
+def parse_document(c: Column | str) -> Column:
+    """VARIANT of a JSON or Python-literal document; NULL when unreadable.
 
-def _is_number(kind: Column) -> Column:
-    return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
+    The reader stops after the first value and ignores what follows, so the
+    text is parsed as the only element of an array: trailing text makes the
+    whole document unreadable, as it should.
+    """
+    text = python_literal_as_json(c)
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", _READER_OPTIONS)
+    # Written so the parse is referenced once: a CASE WHEN would evaluate it
+    # again in its branch.
+    single = F.filter(F.array(wrapped), lambda a: F.size(a) == 1)
+    return F.get(F.get(single, 0), 0)
 
 
 def checklist_items(doc: Column) -> Column:
@@ -113,53 +88,65 @@ def field(item: Column, key: str) -> Column:
     return F.try_variant_get(item, f"$.{key}", "variant")
 
 
-def as_text(v: Column) -> Column:
-    """Strings as they are, JSON null as NULL, anything else as compact JSON."""
-    kind = variant_kind(v)
-    return F.when(F.is_variant_null(v), F.lit(None).cast("string")).when(
-        kind == "STRING", F.variant_get(v, "$", "string")
-    ).otherwise(F.to_json(v))
+_NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+
 
+def described(v: Column) -> Column:
+    """struct(v, kind, json) of a VARIANT value, computed once for the text rules.
 
-def as_boolean(v: Column) -> Column:
+    ``kind`` is the value's type name ('STRING', 'BOOLEAN', 'VOID' for JSON
+    null, 'BIGINT', 'OBJECT<…>', …) and ``json`` its compact JSON text.
+    """
+    return F.struct(v.alias("v"), F.schema_of_variant(v).alias("kind"), F.to_json(v).alias("json"))
+
+
+def _is_number(kind: Column) -> Column:
+    return kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
+
+
+def as_text(d: Column) -> Column:
+    """Strings as they are, JSON null or absent as NULL, anything else as compact JSON."""
+    return F.when(d["kind"] == "STRING", F.variant_get(d["v"], "$", "string")).when(
+        d["kind"] != "VOID", d["json"]
+    )
+
+
+def as_boolean(d: Column) -> Column:
     """Boolean value; NULL when null, absent or not a boolean."""
-    return F.when(variant_kind(v) == "BOOLEAN", F.variant_get(v, "$", "boolean"))
+    return F.when(d["kind"] == "BOOLEAN", d["json"] == "true")
+
 
+_ONE_STRING_LIST = r'^\["(?:[^"\\]|\\.)*"\]\z'
 
-def python_text(v: Column) -> Column:
+
+def python_text(d: Column) -> Column:
     """Text the value prints as in Python: True / False, numbers in decimal.
 
-    A one-string list gives that string; JSON null gives NULL; other
-    containers give compact JSON.
+    A one-string list gives that string; JSON null or absent gives NULL;
+    other containers give compact JSON.
     """
-    kind = variant_kind(v)
+    kind = d["kind"]
     return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-        .when(kind == "STRING", F.variant_get(v, "$", "string"))
-        .when(kind == "BOOLEAN", F.when(F.variant_get(v, "$", "boolean"), "True").otherwise("False"))
-        .when(_is_number(kind), F.variant_get(v, "$", "string"))
-        .when(
-            (kind == "ARRAY<STRING>") & (F.to_json(v).rlike(r'^\["(?:[^"\\]|\\.)*"\]\z')),
-            F.variant_get(v, "$[0]", "string"),
-        )
-        .otherwise(F.to_json(v))
+        F.when(kind == "STRING", F.variant_get(d["v"], "$", "string"))
+        .when(kind == "BOOLEAN", F.when(d["json"] == "true", "True").otherwise("False"))
+        .when(_is_number(kind), F.variant_get(d["v"], "$", "string"))
+        .when(kind.startswith("ARRAY") & d["json"].rlike(_ONE_STRING_LIST), F.variant_get(d["v"], "$[0]", "string"))
+        .when(kind != "VOID", d["json"])
     )
 
 
-def is_falsy(v: Column) -> Column:
+def is_falsy(d: Column) -> Column:
     """Python truthiness test: null, '', 0, false, [] and {} are falsy."""
-    kind = variant_kind(v)
-    return (
-        v.isNull()
-        | F.is_variant_null(v)
-        | ((kind == "STRING") & (F.variant_get(v, "$", "string") == ""))
-        | ((kind == "BOOLEAN") & ~F.variant_get(v, "$", "boolean"))
-        | (_is_number(kind) & (F.variant_get(v, "$", "double") == 0))
-        | F.to_json(v).isin("[]", "{}")
+    kind = d["kind"]
+    return F.coalesce(
+        (kind == "VOID")
+        | d["json"].isin('""', "false", "[]", "{}")
+        | (_is_number(kind) & (F.variant_get(d["v"], "$", "double") == 0)),
+        F.lit(True),
     )
 
 
-def updated_to_text(v: Column) -> Column:
+def updated_to_text(d: Column) -> Column:
     """Checklist correction text: falsy values and the text 'blank' give NULL."""
-    text = python_text(v)
-    return F.when(is_falsy(v) | (text == "blank"), F.lit(None).cast("string")).otherwise(text)
+    text = python_text(d)
+    return F.when(~is_falsy(d) & (text != "blank"), text)

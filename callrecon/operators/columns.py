@@ -105,3 +105,16 @@ def text_value(c: Column, data_type: T.DataType) -> Column:
 def to_text(df: DataFrame) -> DataFrame:
     """Every column rendered as text in one projection (see :func:`text_value`)."""
     return df.select([text_value(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster when it has fewer partitions than cores.
+
+    For CPU-heavy per-row work (document parsing) on inputs stored in a few
+    large row groups.  Inputs that already have enough partitions, as any
+    large table does, pass through without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

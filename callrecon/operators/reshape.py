@@ -67,26 +67,50 @@ def widen(
 
 
 # -- checklist documents ----------------------------------------------------
+#
+# Array lambdas are evaluated without code generation, so the per-item work
+# is staged: the document is parsed once, each item's fields are described
+# once (type name and JSON text), and the text rules then read those
+# descriptions instead of re-inspecting the VARIANT values.
 
+ITEMS = "__items"
 
-def checklist_items(metadata: Column) -> Column:
-    """Items of a checklist document as array<struct>, NULL when unreadable.
 
-    Each struct has ``name`` (text), ``complete`` (name, verified and
-    update_to all present), ``verified`` and ``update_to`` (VARIANT).
-    """
-    items = D.checklist_items(D.parse_document(metadata))
-
-    def item(x: Column) -> Column:
-        n, v, u = D.field(x, "name"), D.field(x, "verified"), D.field(x, "update_to")
-        return F.struct(
-            D.as_text(n).alias("name"),
-            (n.isNotNull() & v.isNotNull() & u.isNotNull()).alias("complete"),
-            v.alias("verified"),
-            u.alias("update_to"),
-        )
+def with_checklist_items(df: DataFrame, column: str, out: str = ITEMS) -> DataFrame:
+    """Add ``out``: the checklist items of document ``column``, NULL when unreadable.
 
-    return F.transform(items, item)
+    Each item is a struct of ``name`` (text), ``complete`` (name, verified
+    and update_to all present), ``verified`` (boolean), ``verified_status``
+    ('True' / 'False' / NULL, as Python prints it), ``update_to`` (compact
+    text) and ``updated_to`` (the correction text, NULL when falsy or
+    'blank').
+    """
+    doc = df.withColumn(out, D.checklist_items(D.parse_document(F.col(column))))
+    fields = doc.withColumn(
+        out,
+        F.transform(
+            F.col(out),
+            lambda x: F.struct(
+                D.described(D.field(x, "name")).alias("n"),
+                D.described(D.field(x, "verified")).alias("v"),
+                D.described(D.field(x, "update_to")).alias("u"),
+            ),
+        ),
+    )
+    return fields.withColumn(
+        out,
+        F.transform(
+            F.col(out),
+            lambda s: F.struct(
+                D.as_text(s["n"]).alias("name"),
+                (s["n"]["v"].isNotNull() & s["v"]["v"].isNotNull() & s["u"]["v"].isNotNull()).alias("complete"),
+                D.as_boolean(s["v"]).alias("verified"),
+                D.python_text(s["v"]).alias("verified_status"),
+                D.as_text(s["u"]).alias("update_to"),
+                D.updated_to_text(s["u"]).alias("updated_to"),
+            ),
+        ),
+    )
 
 
 def usable(items: Column) -> Column:
@@ -112,6 +136,12 @@ def checklist_column(item_name: str, part: str) -> str:
     return column_name(f"checklist_{item_name}_{part}")
 
 
+def usable_items(df: DataFrame, column: str, out: str = ITEMS) -> DataFrame:
+    """``df`` with ``out`` holding the items of usable documents only (else NULL)."""
+    staged = with_checklist_items(df, column, out)
+    return staged.withColumn(out, F.when(usable(F.col(out)), F.col(out)))
+
+
 def discover_checklist_names(
     df: DataFrame,
     column: str,
@@ -124,8 +154,10 @@ def discover_checklist_names(
     ``required`` names always come first; ``preferred`` names follow when
     found, then any other found names in sorted order.
     """
-    items = df.select(checklist_items(F.col(column)).alias("__items"))
-    found_df = items.filter(usable(F.col("__items"))).select(F.explode(F.col("__items")["name"]).alias("n"))
+    staged = usable_items(df.select(column), column)
+    # The outer explode carries no inferred non-empty filter, which the
+    # optimizer would otherwise push below the parse and evaluate twice.
+    found_df = staged.select(F.explode_outer(F.col(ITEMS)["name"]).alias("n")).filter(F.col("n").isNotNull())
     found = {n for n in collect_names(found_df, max_names) if n is not None}
     ordered = list(required)
     ordered += [n for n in preferred if n in found and n not in ordered]
@@ -149,15 +181,14 @@ def flatten_checklist(df: DataFrame, column: str, names: Sequence[str], drop: bo
     clashes = sorted({c for c in out_names if out_names.count(c) > 1 or c in df.columns})
     if clashes:
         raise ValueError(f"checklist column names clash: {clashes}")
-    items = checklist_items(F.col(column))
-    staged = df.withColumn("__items", F.when(usable(items), items))
-    cols = []
-    for n in names:
-        it = last_item(F.col("__items"), n)
-        cols.append(D.python_text(it["verified"]).alias(checklist_column(n, "verified_status")))
-        cols.append(D.updated_to_text(it["update_to"]).alias(checklist_column(n, "updated_to")))
+    staged = usable_items(df, column)
     keep = [c for c in df.columns if not (drop and c == column)]
-    return staged.select(*keep, *cols)
+    picked = staged.select(*keep, *[last_item(F.col(ITEMS), n).alias(f"__it{i}") for i, n in enumerate(names)])
+    cols = []
+    for i, n in enumerate(names):
+        cols.append(F.col(f"__it{i}")["verified_status"].alias(checklist_column(n, "verified_status")))
+        cols.append(F.col(f"__it{i}")["updated_to"].alias(checklist_column(n, "updated_to")))
+    return picked.select(*keep, *cols)
 
 
 def checklist_rows(df: DataFrame, column: str, key: str = "id") -> DataFrame:
@@ -168,13 +199,15 @@ def checklist_rows(df: DataFrame, column: str, key: str = "id") -> DataFrame:
     (strings as they are, NULL when null or absent, other values as compact
     JSON).
     """
-    items = D.checklist_items(D.parse_document(F.col(column)))
-    exploded = df.select(F.col(key), F.posexplode(items).alias("__pos", "__item"))
+    staged = with_checklist_items(df.select(key, column), column)
+    exploded = staged.select(F.col(key), F.posexplode_outer(F.col(ITEMS)).alias("__pos", "__item")).filter(
+        F.col("__pos").isNotNull()
+    )
     x = F.col("__item")
     return exploded.select(
         F.col(key),
         (F.col("__pos") + 1).cast("int").alias("position"),
-        D.as_text(D.field(x, "name")).alias("name"),
-        D.as_boolean(D.field(x, "verified")).alias("verified"),
-        D.as_text(D.field(x, "update_to")).alias("update_to"),
+        x["name"].alias("name"),
+        x["verified"].alias("verified"),
+        x["update_to"].alias("update_to"),
     )

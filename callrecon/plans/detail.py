@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from callrecon.config import REPORTING, RunConfig
 from callrecon.functions.text import clean_answer, standard_country, strip_leading_plus
-from callrecon.operators.columns import map_string_columns
+from callrecon.operators.columns import map_string_columns, spread
 from callrecon.operators.keys import fill_from_lookup, latest_per_key
 from callrecon.operators.reshape import discover_checklist_names, flatten_checklist
 from callrecon.plans.calls import latest_call_report, sales_verification_rows
@@ -34,7 +34,7 @@ class DetailShape:
 
 def detail_shape(sources: Sources, cfg: RunConfig = REPORTING) -> DetailShape:
     """Discover the question columns and checklist item names (two small jobs)."""
-    svr = sales_verification_rows(sources.verifications, cfg)
+    svr = spread(sales_verification_rows(sources.verifications, cfg).select("metadata"))
     names = discover_checklist_names(
         svr,
         "metadata",

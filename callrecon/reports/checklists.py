@@ -8,33 +8,38 @@ from pyspark.sql import functions as F
 from callrecon.config import REPORTING
 from callrecon.functions import documents as D
 from callrecon.functions.text import digits_only
+from callrecon.operators.columns import spread
 from callrecon.operators.graph import connected_components
 from callrecon.operators.reshape import (
+    ITEMS,
     checklist_column,
-    checklist_items,
     checklist_rows,
     discover_checklist_names,
     distinct_items,
     flatten_checklist,
     usable,
+    usable_items,
+    with_checklist_items,
 )
 from callrecon.plans import calls as plan
 from callrecon.sources.lake import run_folder
 from callrecon.sources.tables import read_table
 
 
-def _verifications(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "sales_verification")
+def _verifications(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Verification rows (only ``columns``), spread over the cores for parsing."""
+    v = read_table(spark, folder, "sales_verification")
+    return spread(v.select(*columns) if columns else v)
 
 
 def metadata_document_parsing(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each checklist document parses and holds a verification list."""
-    v = _verifications(spark, folder)
-    doc = D.parse_document(F.col("metadata"))
-    items = D.checklist_items(doc)
-    return v.select(
+    v = _verifications(spark, folder, "id", "metadata")
+    docs = v.select("id", D.parse_document(F.col("metadata")).alias("__doc"))
+    items = D.checklist_items(F.col("__doc"))
+    return docs.select(
         "id",
-        doc.isNotNull().alias("parsed"),
+        F.col("__doc").isNotNull().alias("parsed"),
         items.isNotNull().alias("verification_is_list"),
         F.when(items.isNotNull(), F.size(items)).cast("int").alias("item_count"),
     )
@@ -53,27 +58,27 @@ def _flattened(df: DataFrame) -> DataFrame:
 
 def checklist_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Two text columns per checklist item name for every verification row."""
-    return _flattened(_verifications(spark, folder))
+    return _flattened(_verifications(spark, folder, "id", "metadata"))
 
 
 def checklist_item_names(spark: SparkSession, folder: str) -> DataFrame:
     """Item names of usable documents, with the number of documents holding each."""
-    v = _verifications(spark, folder).select(checklist_items(F.col("metadata")).alias("items"))
-    names = v.filter(usable(F.col("items"))).select(F.explode(F.array_distinct(F.col("items")["name"])).alias("name"))
+    v = usable_items(_verifications(spark, folder, "metadata"), "metadata")
+    names = v.select(F.explode_outer(F.array_distinct(F.col(ITEMS)["name"])).alias("name"))
     return names.filter(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("documents"))
 
 
 def checklist_items_long(spark: SparkSession, folder: str) -> DataFrame:
     """Every item of every readable verification list, one row each."""
-    return checklist_rows(_verifications(spark, folder), "metadata", "id")
+    return checklist_rows(_verifications(spark, folder, "id", "metadata"), "metadata", "id")
 
 
 def checklist_verification_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per item name: rows marked verified, not verified, open, and rows with a correction."""
-    v = _verifications(spark, folder).select(checklist_items(F.col("metadata")).alias("items"))
-    rows = v.filter(usable(F.col("items"))).select(F.explode(distinct_items(F.col("items"))).alias("it"))
-    status = D.python_text(F.col("it.verified"))
-    updated = D.updated_to_text(F.col("it.update_to"))
+    v = usable_items(_verifications(spark, folder, "metadata"), "metadata")
+    rows = v.select(F.explode_outer(distinct_items(F.col(ITEMS))).alias("it")).filter(F.col("it").isNotNull())
+    status = F.col("it.verified_status")
+    updated = F.col("it.updated_to")
     return rows.groupBy(F.col("it.name").alias("name")).agg(
         F.count_if(status == "True").alias("verified_true"),
         F.count_if(status == "False").alias("verified_false"),
@@ -84,21 +89,21 @@ def checklist_verification_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_reasons(v: DataFrame) -> DataFrame:
     """Rows whose checklist cannot be used, with the first reason that applies."""
-    doc = D.parse_document(F.col("metadata"))
-    items = checklist_items(F.col("metadata"))
+    parsed = v.select("id", "metadata", D.parse_document(F.col("metadata")).isNotNull().alias("__parsed"))
+    staged = with_checklist_items(parsed, "metadata")
     reason = (
         F.when(F.col("metadata").isNull() | (F.col("metadata") == ""), "empty")
-        .when(doc.isNull(), "malformed")
-        .when(items.isNull(), "no_list")
-        .when(~usable(items), "incomplete_item")
+        .when(~F.col("__parsed"), "malformed")
+        .when(F.col(ITEMS).isNull(), "no_list")
+        .when(~usable(F.col(ITEMS)), "incomplete_item")
     )
-    return v.select("id", reason.alias("reason"), "metadata").filter(F.col("reason").isNotNull())
+    return staged.select("id", reason.alias("reason"), "metadata").filter(F.col("reason").isNotNull())
 
 
 def metadata_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Unusable checklist rows, written to a side table and read back from it."""
     path = run_folder(spark, "metadata_quarantine")
-    quarantine_reasons(_verifications(spark, folder)).write.mode("errorifexists").parquet(path)
+    quarantine_reasons(_verifications(spark, folder, "id", "metadata")).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -107,8 +112,8 @@ def phone_links(rows: DataFrame, names) -> tuple[DataFrame, DataFrame]:
     flat = flatten_checklist(rows.select("id", "main_contact", "metadata"), "metadata", names)
     main = F.col("main_contact")
     corrected = [digits_only(checklist_column(n, "updated_to")) for n in ("phone", "alternative_phone_number")]
-    nodes = flat.select(F.explode(F.array(main, *corrected)).alias("phone")).filter(F.col("phone") != "").distinct()
-    links = flat.select(main.alias("src"), F.explode(F.array(*corrected)).alias("dst")).filter(
+    nodes = flat.select(F.explode_outer(F.array(main, *corrected)).alias("phone")).filter(F.col("phone") != "").distinct()
+    links = flat.select(main.alias("src"), F.explode_outer(F.array(*corrected)).alias("dst")).filter(
         (F.col("src") != "") & (F.col("dst") != "") & (F.col("src") != F.col("dst"))
     )
     return nodes, links
@@ -116,7 +121,8 @@ def phone_links(rows: DataFrame, names) -> tuple[DataFrame, DataFrame]:
 
 def phone_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Phones grouped into customers through checklist phone corrections and alternative numbers."""
-    rows = plan.sales_verification_rows(_verifications(spark, folder), REPORTING)
+    rows = plan.sales_verification_rows(read_table(spark, folder, "sales_verification"), REPORTING)
+    rows = spread(rows.select("id", "main_contact", "metadata"))
     names = list(REPORTING.required_checklist_items)
     nodes, links = phone_links(rows, names)
     return connected_components(nodes, links, "phone", "src", "dst")
