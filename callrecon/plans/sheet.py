@@ -144,3 +144,34 @@ def master_call_sheet(
 
 def run_date_or_today(cfg: RunConfig) -> dt.date:
     return cfg.run_date or dt.date.today()
+
+
+def refresh_master_call_sheet(
+    previous: DataFrame,
+    detail: DataFrame,
+    registrations: DataFrame,
+    cfg: RunConfig = REPORTING,
+) -> DataFrame:
+    """Refresh a published sheet: keep its history rows, rebuild the detail-derived rows.
+
+    Rows whose source_callsheet is a detail label are dropped and rebuilt
+    from the current detail.  The kept history rows are already cleaned and
+    de-duplicated; only what depends on the whole table or the run is
+    recomputed for them: valid_sn_cc (the longest serial may have changed),
+    process_date (this run's date) and survey_id (registrations may have
+    changed).  The result equals a full rebuild over the same history.
+    """
+    labels = [cfg.call_label, cfg.verification_label]
+    kept = previous.filter(~F.col("source_callsheet").isin(labels))
+    fresh = cleaned_sheet_rows(detail_as_sheet_rows(detail, cfg), cfg)
+    lengths = kept.select(F.length("sn_mode").alias("n")).unionByName(fresh.select(F.length("sn_mode").alias("n")))
+    longest = lengths.agg(F.max("n")).first()[0]
+    new_rows = finish_sheet(flag_rows(fresh, longest, cfg), registrations, cfg)
+    run_date = cfg.run_date
+    process_date = (F.lit(run_date) if run_date is not None else F.current_date()).cast("date")
+    regs = registration_per_phone(registrations)
+    kept = lookup(kept.drop("survey_id"), regs, ("phone", "phone"), "survey_id")
+    kept = kept.withColumn("valid_sn_cc", valid_format_flag("sn_cc", cfg.min_serial_length, longest)).withColumn(
+        "process_date", process_date
+    )
+    return kept.select(*SHEET_OUTPUT_COLUMNS).unionByName(new_rows.select(*SHEET_OUTPUT_COLUMNS))
