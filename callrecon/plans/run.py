@@ -82,3 +82,31 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def refresh_published_sheet(
+    spark: SparkSession, folder: str, sheet_target: str, run_date: dt.date, cfg: RunConfig = DEFAULT
+) -> DataFrame:
+    """Refresh the published master call sheet in place from the current sources.
+
+    The newest committed sheet under ``sheet_target`` keeps its history
+    rows; the detail-derived rows are rebuilt and the whole-table flags
+    recomputed (see :func:`callrecon.plans.sheet.refresh_master_call_sheet`).
+    The result is published as a new version keyed by the previous version,
+    the inputs and the run date, so a restarted refresh gives the same table.
+    """
+    from callrecon.plans.sheet import refresh_master_call_sheet
+    from callrecon.sources.publish import committed_versions, current_version_path
+
+    cfg = cfg.with_run_date(run_date)
+    previous_path = current_version_path(spark, sheet_target)
+    if previous_path is None:
+        raise FileNotFoundError(f"no published sheet under {sheet_target}")
+    key = version_key(previous_path, sources_fingerprint(spark, folder), run_date, "refresh")
+    for v in reversed(committed_versions(spark, sheet_target)):
+        if v.endswith(f"-{key}"):
+            return spark.read.parquet(f"{sheet_target}/{v}")
+    sources = Sources.from_folder(spark, folder)
+    detail = verification_detail(sources, cfg)
+    refreshed = refresh_master_call_sheet(spark.read.parquet(previous_path), detail, sources.registrations, cfg)
+    return spark.read.parquet(publish(refreshed, sheet_target, key))
