@@ -24,7 +24,7 @@ def numbered_in_order(df: DataFrame, order_by: Sequence[Column], position: str =
     positions to be deterministic.  The result's partitions are in order, so
     reading it back partition by partition yields the sorted rows.
     """
-    n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     staged = reliable_checkpoint(
         ranged.select("*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid"))

@@ -14,7 +14,7 @@ from callrecon.operators.validate import match_flag, max_length, valid_format_fl
 from callrecon.plans import detail as detail_plan
 from callrecon.plans import sheet as plan
 from callrecon.sources import publish as pub
-from callrecon.sources.lake import run_folder
+from callrecon.sources.lake import reliable_checkpoint, run_folder
 from callrecon.sources.tables import Sources, read_history, read_table
 
 
@@ -115,7 +115,9 @@ def detail_as_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
 def master_call_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """The master call sheet over the sources, stamped with the reporting run date."""
     src = Sources.from_folder(spark, folder)
-    detail = detail_plan.verification_detail(src, REPORTING)
+    # The sheet reads the detail twice (longest serial, then the rows), so it
+    # is materialized once in shared storage instead of being rebuilt.
+    detail = reliable_checkpoint(detail_plan.verification_detail(src, REPORTING))
     return plan.master_call_sheet(src.history, detail, src.registrations, REPORTING)
 
 
