@@ -178,3 +178,13 @@ def fuel_use_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Detail rows per (standard country, household cooking fuel)."""
     d = verification_detail(spark, folder)
     return d.groupBy("country", F.col(REPORTING.fuel_column).alias("fuel")).agg(F.count(F.lit(1)).alias("phones"))
+
+
+def sheet_rows_appended(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy sheet rows followed by conformed detail rows, before any cleaning."""
+    from callrecon.operators.sets import append_conformed
+    from callrecon.sources.schemas import HISTORY
+
+    src = Sources.from_folder(spark, folder)
+    conformed = plan.detail_as_sheet_rows(detail_plan.verification_detail(src, REPORTING), REPORTING)
+    return append_conformed([src.history, conformed], HISTORY)

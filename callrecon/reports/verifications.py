@@ -130,3 +130,26 @@ def dangling_registration_references(spark: SparkSession, folder: str) -> DataFr
     v = _verifications(spark, folder).filter(F.col("survey_id").isNotNull()).select("id", "survey_id", "verification_type")
     regs = read_table(spark, folder, "registrations_surveys").select(F.col("id").alias("__rid"))
     return v.join(regs, v["survey_id"] == regs["__rid"], "left_anti")
+
+
+def survey_id_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each verification's survey id as text: '' when missing, no trailing '.0'."""
+    from callrecon.functions.text import clean_id_text
+
+    v = _verifications(spark, folder)
+    return v.select("id", clean_id_text(F.col("survey_id").cast("string")).alias("survey_id"))
+
+
+def phone_keyed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts and sales verifications keyed by a common phone column.
+
+    Each table's phone column is found by name (``phone``, else
+    ``main_contact``) and renamed ``phone``.
+    """
+    from callrecon.operators.columns import resolve_key
+
+    parts = []
+    for table in ("contacts", "sales_verification"):
+        df = resolve_key(read_table(spark, folder, table), ["phone", "main_contact"], "phone")
+        parts.append(df.select(F.lit(table).alias("source_table"), "id", "phone"))
+    return parts[0].unionByName(parts[1])
