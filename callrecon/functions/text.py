@@ -171,6 +171,25 @@ def clean_answer(c: Column | str) -> Column:
     return unwrap_list_literal(nullify_token(c, "blank"))
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def clean_answer_sql(name: str) -> str:
+    """:func:`clean_answer` of column ``name`` as SQL text.
+
+    Used to clean many columns in one projection: each column costs one
+    expression parse instead of one remote call per function.
+    """
+    c = "`" + name.replace("`", "``") + "`"
+    pattern = _sql_string(_LIST_LITERAL)
+    return (
+        f"CASE WHEN {c} = 'blank' THEN NULL "
+        f"WHEN {c} RLIKE {pattern} THEN regexp_extract({c}, {pattern}, 1) "
+        f"ELSE {c} END AS {c}"
+    )
+
+
 def column_name_expr(c: Column | str) -> Column:
     """Safe column name from free text, as a Spark expression.
 

@@ -78,6 +78,16 @@ def map_string_columns(df: DataFrame, fn, skip: Iterable[str] = ()) -> DataFrame
     )
 
 
+def map_string_columns_sql(df: DataFrame, sql_of, skip: Iterable[str] = ()) -> DataFrame:
+    """Like :func:`map_string_columns` with the rule given as SQL text per column name."""
+    skip = set(skip)
+    exprs = [
+        sql_of(f.name) if isinstance(f.dataType, T.StringType) and f.name not in skip else "`" + f.name.replace("`", "``") + "`"
+        for f in df.schema.fields
+    ]
+    return df.selectExpr(*exprs)
+
+
 def text_value(c: Column, data_type: T.DataType) -> Column:
     """Text rendering of one typed value; NULL stays NULL.
 

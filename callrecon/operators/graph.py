@@ -44,14 +44,24 @@ def connected_components(
     )
     labels = reliable_checkpoint(all_nodes.select("v", F.col("v").alias("label")))
     for _ in range(max_rounds):
-        from_neighbours = edges.join(labels, edges["a"] == labels["v"]).select(F.col("b").alias("v"), F.col("label"))
+        own = labels.select("v", "label", F.col("label").alias("own"))
+        from_neighbours = edges.join(labels, edges["a"] == labels["v"]).select(
+            F.col("b").alias("v"), F.col("label"), F.lit(None).cast(own.schema["own"].dataType).alias("own")
+        )
         l2 = labels.select(F.col("v").alias("__v2"), F.col("label").alias("__l2"))
-        jumped = labels.join(l2, labels["label"] == l2["__v2"]).select("v", F.col("__l2").alias("label"))
-        new = labels.unionByName(from_neighbours).unionByName(jumped).groupBy("v").agg(F.min("label").alias("label"))
-        new = reliable_checkpoint(new)
-        changed = new.alias("n").join(labels.alias("o"), "v").filter(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
+        jumped = labels.join(l2, labels["label"] == l2["__v2"]).select(
+            "v", F.col("__l2").alias("label"), F.lit(None).cast(own.schema["own"].dataType).alias("own")
+        )
+        # One aggregation gives the new label and whether it moved.
+        new = reliable_checkpoint(
+            own.unionByName(from_neighbours)
+            .unionByName(jumped)
+            .groupBy("v")
+            .agg(F.min("label").alias("label"), F.min("own").alias("own"))
+            .select("v", "label", (F.col("label") < F.col("own")).alias("moved"))
+        )
+        labels = new.select("v", "label")
+        if new.filter(F.col("moved")).limit(1).count() == 0:
             break
     else:
         raise NoConvergenceError(f"components did not settle in {max_rounds} rounds")

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callrecon.config import REPORTING, RunConfig
-from callrecon.functions.text import clean_answer, standard_country, strip_leading_plus
-from callrecon.operators.columns import map_string_columns, spread
+from callrecon.functions.text import clean_answer_sql, standard_country, strip_leading_plus
+from callrecon.operators.columns import map_string_columns_sql, spread
 from callrecon.operators.keys import fill_from_lookup, latest_per_key
 from callrecon.operators.reshape import discover_checklist_names, flatten_checklist
 from callrecon.plans.calls import latest_call_report, sales_verification_rows
@@ -74,7 +74,7 @@ def verification_detail(sources: Sources, cfg: RunConfig = REPORTING, shape: Det
         raise ValueError(f"answer columns clash with detail columns: {clash}")
     joined = latest.join(answers, "phone", "left")
     flat = flatten_checklist(joined, "metadata", shape.checklist_names)
-    cleaned = map_string_columns(flat, clean_answer, skip=("phone", "source_callsheet"))
+    cleaned = map_string_columns_sql(flat, clean_answer_sql, skip=("phone", "source_callsheet"))
     cleaned = cleaned.withColumn("country", standard_country("country", cfg.country_recodes, cfg.country_vocabulary))
     registrations = sources.registrations.select("id", "team_leader")
     return fill_from_lookup(cleaned, registrations, ("survey_id", "id"), "team_leader", "team_leader")

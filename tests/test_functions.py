@@ -102,6 +102,12 @@ def test_answer_cleanup(spark):
     assert one_column(spark, values, text.clean_answer) == [None, "Blank", "Charcoal", "a', 'b", "blank", "[]", None]
 
 
+def test_answer_cleanup_sql_matches_columns(spark):
+    values = ["blank", "Blank", "['Charcoal']", "['a', 'b']", "['blank']", "[]", None, "['it\\'s']", "x'y"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert [r[0] for r in df.selectExpr(text.clean_answer_sql("v")).collect()] == one_column(spark, values, text.clean_answer)
+
+
 def test_column_names():
     assert text.column_name("What fuel do you use most in your household to cook ?") == (
         "what_fuel_do_you_use_most_in_your_household_to_cook_"
