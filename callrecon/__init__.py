@@ -20,4 +20,8 @@ Sub-packages:
 
 from callrecon.config import RunConfig
 
-__all__ = ["RunConfig"]
+# Part of every stable run-folder and publish key, so output written by an
+# earlier release is never taken for this one's.
+__version__ = "0.1.0"
+
+__all__ = ["RunConfig", "__version__"]

@@ -55,5 +55,7 @@ def run_folder(spark: SparkSession, job: str, key: str | None = None) -> str:
     With ``key`` the folder is stable for equal keys, so a restarted run
     finds its own earlier progress; without it every run gets a new folder.
     """
-    leaf = hashlib.sha256(key.encode()).hexdigest()[:16] if key is not None else uuid.uuid4().hex
+    from callrecon import __version__
+
+    leaf = hashlib.sha256(f"{key}|{__version__}".encode()).hexdigest()[:16] if key is not None else uuid.uuid4().hex
     return os.path.join(lake_root(spark), job, leaf)

@@ -55,8 +55,10 @@ def current_version_path(spark: SparkSession, target: str) -> str | None:
 
 
 def version_key(*parts: object) -> str:
-    """A short stable key from the parts that determine a table's content."""
-    return hashlib.sha256("\x1f".join(map(str, parts)).encode()).hexdigest()[:16]
+    """A short stable key from the parts that determine a table's content (and the library version)."""
+    from callrecon import __version__
+
+    return hashlib.sha256("\x1f".join(map(str, (*parts, __version__))).encode()).hexdigest()[:16]
 
 
 def publish(df: DataFrame, target: str, key: str, partitions: int | None = None) -> str:
