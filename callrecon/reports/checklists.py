@@ -22,7 +22,7 @@ from callrecon.operators.reshape import (
     with_checklist_items,
 )
 from callrecon.plans import calls as plan
-from callrecon.sources.lake import run_folder
+from callrecon.sources.lake import reliable_checkpoint, run_folder
 from callrecon.sources.tables import read_table
 
 
@@ -108,12 +108,21 @@ def metadata_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def phone_links(rows: DataFrame, names) -> tuple[DataFrame, DataFrame]:
-    """Phone nodes and links from verification rows and their checklist corrections."""
+    """Phone nodes and links from verification rows and their checklist corrections.
+
+    The per-row phones are materialized once, so the documents are parsed a
+    single time for both the nodes and the links.
+    """
     flat = flatten_checklist(rows.select("id", "main_contact", "metadata"), "metadata", names)
-    main = F.col("main_contact")
-    corrected = [digits_only(checklist_column(n, "updated_to")) for n in ("phone", "alternative_phone_number")]
-    nodes = flat.select(F.explode_outer(F.array(main, *corrected)).alias("phone")).filter(F.col("phone") != "").distinct()
-    links = flat.select(main.alias("src"), F.explode_outer(F.array(*corrected)).alias("dst")).filter(
+    phones = reliable_checkpoint(
+        flat.select(
+            F.col("main_contact").alias("main"),
+            F.array(*[digits_only(checklist_column(n, "updated_to")) for n in ("phone", "alternative_phone_number")]).alias("corrected"),
+        )
+    )
+    nodes = phones.select(F.explode_outer(F.array_prepend(F.col("corrected"), F.col("main"))).alias("phone"))
+    nodes = nodes.filter(F.col("phone") != "").distinct()
+    links = phones.select(F.col("main").alias("src"), F.explode_outer(F.col("corrected")).alias("dst")).filter(
         (F.col("src") != "") & (F.col("dst") != "") & (F.col("src") != F.col("dst"))
     )
     return nodes, links
