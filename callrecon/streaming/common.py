@@ -34,14 +34,14 @@ def stream_table(spark: SparkSession, folder: str, table: str, max_files_per_tri
 def batch_writer(target: str):
     """foreachBatch function writing each micro-batch to ``target/batch_id=<n>``.
 
+    Readers get ``batch_id`` from the folder names.
+
     A replayed batch overwrites its own folder, so the output is exactly
     once even when a batch is re-run after a failure.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            os.path.join(target, f"{BATCH}={batch_id}")
-        )
+        batch.write.mode("overwrite").parquet(os.path.join(target, f"{BATCH}={batch_id}"))
 
     return write
 
@@ -62,4 +62,4 @@ def current_rows(spark: SparkSession, target: str, key: list[str], schema_df: Da
             raise FileNotFoundError(target)
         return schema_df.limit(0)
     rows = spark.read.parquet(target)
-    return latest_per_key(rows, key, [F.desc(BATCH)]).drop(BATCH)
+    return latest_per_key(rows, key, [F.desc(F.col(BATCH).cast("bigint"))]).drop(BATCH)

@@ -45,5 +45,5 @@ def run_survey_answers_wide(
     if not exists(spark, target):
         empty = spark.createDataFrame([], "phone string, __col string, answer string, batch_id bigint")
         return widen(empty, "phone", "__col", "answer", names, order_by=BATCH, on_duplicate="latest")
-    long = spark.read.parquet(target)
+    long = spark.read.parquet(target).withColumn(BATCH, F.col(BATCH).cast("bigint"))
     return widen(long, "phone", "__col", "answer", names, order_by=BATCH, on_duplicate="latest")
