@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,10 +140,6 @@ def master_call_sheet(
     return finish_sheet(flag_rows(cleaned, longest, cfg), registrations, cfg, backfill_serial)
 
 
-def run_date_or_today(cfg: RunConfig) -> dt.date:
-    return cfg.run_date or dt.date.today()
-
-
 def refresh_master_call_sheet(
     previous: DataFrame,
     detail: DataFrame,
