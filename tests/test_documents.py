@@ -169,3 +169,17 @@ def test_quarantine_report(spark, medium, documents):
         else:
             exp = None
         assert got.get(i) == exp, text
+
+
+def test_repeated_keys_follow_the_session_setting(spark):
+    # Made-up document repeating a key inside one object.
+    df = spark.createDataFrame([('{"a": 1, "a": 2}',)], "m string")
+    key = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "false")
+        assert df.select(D.parse_document("m")).first()[0] is None
+        spark.conf.set(key, "true")
+        assert json.loads(df.select(F.to_json(D.parse_document("m"))).first()[0]) == {"a": 2}
+    finally:
+        spark.conf.set(key, before)
