@@ -211,7 +211,9 @@ def folder(request):
 def test_tables_match_python_rendition(spark, folder):
     expected_detail = python_detail(folder)
     detail = detail_plan.verification_detail(Sources.from_folder(spark, folder), REPORTING)
-    got = {r.phone: r.asDict() for r in detail.collect()}
+    collected = detail.collect()
+    got = {r.phone: r.asDict() for r in collected}
+    assert len(collected) == len(got), "one detail row per phone"
     assert set(got) == set(expected_detail)
     for phone, exp in expected_detail.items():
         row = got[phone]
