@@ -127,3 +127,17 @@ def test_phone_identity_clusters_report(spark, medium):
     nodes, links = checklists.phone_links(v, ["phone", "alternative_phone_number"])
     exp = components_brute_force([r.phone for r in nodes.collect()], [(r.src, r.dst) for r in links.collect()])
     assert {r.phone: (r.cluster, r.size) for r in rows} == exp
+
+
+def test_history_read_fails_on_a_missing_column(spark, small):
+    import tempfile
+
+    from callrecon.operators.columns import MissingColumnError
+    from callrecon.sources.tables import read_history
+
+    folder = tempfile.mkdtemp(prefix="callrecon-history-")
+    spark.read.parquet(os.path.join(small, "historical_call_sheet.parquet")).drop("cc_name").write.parquet(
+        os.path.join(folder, "historical_call_sheet.parquet")
+    )
+    with pytest.raises(MissingColumnError):
+        read_history(spark, folder)
