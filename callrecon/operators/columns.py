@@ -128,3 +128,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def stamp(df: DataFrame, run_date=None, column: str = "process_date") -> DataFrame:
+    """Add the run date as a date column; without ``run_date``, today's date.
+
+    Reproducible runs pass a fixed date.
+    """
+    value = F.lit(run_date) if run_date is not None else F.current_date()
+    return df.withColumn(column, value.cast("date"))

@@ -15,7 +15,7 @@ from callrecon.functions.text import (
     recorded_serial,
     sheet_serial,
 )
-from callrecon.operators.columns import require_columns
+from callrecon.operators.columns import require_columns, stamp
 from callrecon.operators.keys import fill_from_lookup, last_per_key, lookup
 from callrecon.operators.validate import match_flag, max_length, valid_format_flag
 
@@ -85,14 +85,12 @@ def cleaned_sheet_rows(rows: DataFrame, cfg: RunConfig = REPORTING) -> DataFrame
 
 def flag_rows(cleaned: DataFrame, longest_serial: int | None, cfg: RunConfig = REPORTING) -> DataFrame:
     """Add sn_match, valid_sn_cc and process_date."""
-    run_date = cfg.run_date
-    process_date = F.lit(run_date) if run_date is not None else F.current_date()
-    return cleaned.select(
+    flagged = cleaned.select(
         "*",
         match_flag("sn_mode", "sn_cc").alias("sn_match"),
         valid_format_flag("sn_cc", cfg.min_serial_length, longest_serial).alias("valid_sn_cc"),
-        process_date.cast("date").alias("process_date"),
     )
+    return stamp(flagged, cfg.run_date)
 
 
 def finish_sheet(flagged: DataFrame, registrations: DataFrame, cfg: RunConfig = REPORTING, backfill_serial: bool = False) -> DataFrame:

@@ -141,3 +141,21 @@ def test_history_read_fails_on_a_missing_column(spark, small):
     )
     with pytest.raises(MissingColumnError):
         read_history(spark, folder)
+
+
+def test_normalize_names_and_clashes(spark):
+    from callrecon.operators.columns import normalize_names
+
+    df = spark.createDataFrame([(1, 2)], "`What fuel?` int, `A-b c` int")
+    assert normalize_names(df).columns == ["what_fuel", "ab_c"]
+    clash = spark.createDataFrame([(1, 2)], "`a b` int, `a_b` int")
+    with pytest.raises(ValueError):
+        normalize_names(clash)
+
+
+def test_stamp(spark):
+    from callrecon.operators.columns import stamp
+
+    df = stamp(spark.range(2), dt.date(2030, 1, 1))
+    assert {r.process_date for r in df.collect()} == {dt.date(2030, 1, 1)}
+    assert stamp(spark.range(1)).first().process_date == dt.date.today()
