@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from callrecon.config import DEFAULT, RunConfig
 from callrecon.plans.detail import verification_detail
-from callrecon.plans.sheet import master_call_sheet
-from callrecon.sources.publish import publish, read_published, version_key
+from callrecon.plans.sheet import SHEET_PARTITION_COLUMN, master_call_sheet, sheet_schema
+from callrecon.sources.publish import publish, read_published, read_version, version_key
 from callrecon.sources.tables import Sources, table_path
 
 
@@ -59,7 +59,7 @@ def refresh(spark: SparkSession, folder: str, run_date: dt.date, targets: Target
     publish(verification_detail(sources, cfg), targets.detail, version_key(inputs, run_date, "verification_detail"))
     detail = read_published(spark, targets.detail)
     sheet = master_call_sheet(sources.history, detail, sources.registrations, cfg)
-    publish(sheet, targets.sheet, version_key(inputs, run_date, "master_call_sheet"))
+    publish(sheet, targets.sheet, version_key(inputs, run_date, "master_call_sheet"), partition_by=[SHEET_PARTITION_COLUMN])
     counts = [
         read_published(spark, target).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, target in (("verification_detail", targets.detail), ("master_call_sheet", targets.sheet))
@@ -105,8 +105,9 @@ def refresh_published_sheet(
     key = version_key(previous_path, sources_fingerprint(spark, folder), run_date, "refresh")
     for v in reversed(committed_versions(spark, sheet_target)):
         if v.endswith(f"-{key}"):
-            return spark.read.parquet(f"{sheet_target}/{v}")
+            return read_version(spark, f"{sheet_target}/{v}", sheet_schema())
     sources = Sources.from_folder(spark, folder)
     detail = verification_detail(sources, cfg)
-    refreshed = refresh_master_call_sheet(spark.read.parquet(previous_path), detail, sources.registrations, cfg)
-    return spark.read.parquet(publish(refreshed, sheet_target, key))
+    previous = read_version(spark, previous_path, sheet_schema())
+    refreshed = refresh_master_call_sheet(previous, detail, sources.registrations, cfg)
+    return read_version(spark, publish(refreshed, sheet_target, key, partition_by=[SHEET_PARTITION_COLUMN]), sheet_schema())

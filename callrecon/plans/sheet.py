@@ -21,6 +21,20 @@ from callrecon.operators.validate import match_flag, max_length, valid_format_fl
 
 SHEET_OUTPUT_COLUMNS = SHEET_COLUMNS + ("sn_match", "valid_sn_cc", "process_date", "survey_id")
 
+# Column the published sheet is laid out by: history sheets and the two
+# detail sources land in separate folders, so a refresh that replaces the
+# detail-derived rows reads only the history folders.
+SHEET_PARTITION_COLUMN = "source_callsheet"
+
+
+def sheet_schema():
+    """Schema of the master call sheet, for reading a published copy back."""
+    from pyspark.sql import types as T
+
+    types = {"sn_match": T.BooleanType(), "valid_sn_cc": T.BooleanType(), "process_date": T.DateType(),
+             "call_max_date": T.DateType(), "start_date": T.DateType(), "survey_id": T.LongType()}
+    return T.StructType([T.StructField(c, types.get(c, T.StringType()), True) for c in SHEET_OUTPUT_COLUMNS])
+
 
 def _timestamp_text(c: str):
     return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")

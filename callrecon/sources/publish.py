@@ -61,12 +61,16 @@ def version_key(*parts: object) -> str:
     return hashlib.sha256("\x1f".join(map(str, (*parts, __version__))).encode()).hexdigest()[:16]
 
 
-def publish(df: DataFrame, target: str, key: str, partitions: int | None = None) -> str:
+def publish(
+    df: DataFrame, target: str, key: str, partitions: int | None = None, partition_by: list[str] | None = None
+) -> str:
     """Write ``df`` as a new committed version of ``target``; returns its folder.
 
     When a version with ``key`` is already committed nothing is written.
     A version folder left without a commit marker by a stopped run is
-    rewritten; readers never look inside such folders.
+    rewritten; readers never look inside such folders.  ``partition_by``
+    lays the version out in folders by those columns, so readers filtering
+    on them skip the other folders.
     """
     spark = df.sparkSession
     for v in committed_versions(spark, target):
@@ -76,16 +80,30 @@ def publish(df: DataFrame, target: str, key: str, partitions: int | None = None)
     name = pending[-1] if pending else f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{key}"
     path = f"{target}/{name}"
     out = df.coalesce(partitions) if partitions else df
-    out.write.mode("overwrite").parquet(path)
+    writer = out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
-def read_published(spark: SparkSession, target: str) -> DataFrame:
-    """The newest committed version of a published table."""
+def read_published(spark: SparkSession, target: str, schema=None) -> DataFrame:
+    """The newest committed version of a published table.
+
+    With ``schema`` (a StructType) the columns come back with those types and
+    in that order, including folder-partition columns.
+    """
     path = current_version_path(spark, target)
     if path is None:
         raise FileNotFoundError(f"no committed version under {target}")
-    return spark.read.parquet(path)
+    return read_version(spark, path, schema)
+
+
+def read_version(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """One version folder of a published table (see :func:`read_published`)."""
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
 def publish_text_table(df: DataFrame, target: str, key: str) -> str:

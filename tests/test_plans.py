@@ -55,3 +55,18 @@ def test_checklist_parse_is_not_duplicated_by_pushed_filters(spark, small):
     # into an inferred filter; the plan must hold it once.
     for report in (checklists.checklist_item_names, checklists.checklist_verification_rates, checklists.checklist_items_long):
         assert plan_of(report(spark, small)).count("from_json(") == 1, report.__name__
+
+
+def test_refresh_reads_only_history_folders(spark, small):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from callrecon.plans.sheet import SHEET_PARTITION_COLUMN, sheet_schema
+    from callrecon.sources.publish import publish, read_published
+
+    target = os.path.join(tempfile.mkdtemp(prefix="callrecon-plan-"), "sheet")
+    publish(sheet.master_call_sheet(spark, small), target, "k", partition_by=[SHEET_PARTITION_COLUMN])
+    kept = read_published(spark, target, sheet_schema()).filter(~F.col("source_callsheet").isin(["call_disposition", "sales_verification"]))
+    assert re.search(r"PartitionFilters: \[NOT source_callsheet#\d+ IN \(call_disposition,sales_verification\)\]", plan_of(kept))

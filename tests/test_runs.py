@@ -19,10 +19,12 @@ def test_refresh_run_publishes_both_tables_and_is_repeatable(spark, small):
     counts = {r.table_name: r.row_count for r in run_plan.refresh(spark, small, REPORTING.run_date, targets, REPORTING).collect()}
     assert counts["verification_detail"] == sheet.verification_detail(spark, small).count()
     assert counts["master_call_sheet"] == sheet.master_call_sheet(spark, small).count()
-    first = spark_rows(read_published(spark, targets.sheet))
+    from callrecon.plans.sheet import sheet_schema
+
+    first = spark_rows(read_published(spark, targets.sheet, sheet_schema()))
     run_plan.refresh(spark, small, REPORTING.run_date, targets, REPORTING)
     assert len(committed_versions(spark, targets.sheet)) == 1
-    assert spark_rows(read_published(spark, targets.sheet)) == first
+    assert spark_rows(read_published(spark, targets.sheet, sheet_schema())) == first
     assert first == spark_rows(sheet.master_call_sheet(spark, small))
 
 
@@ -41,7 +43,11 @@ def test_refresh_run_resumes_after_a_stop(spark, small):
     spark.range(3).write.parquet(partial)
     os.remove(os.path.join(partial, "_SUCCESS"))
     run_plan.refresh(spark, small, REPORTING.run_date, targets, REPORTING)
-    assert spark_rows(read_published(spark, targets.sheet)) == spark_rows(sheet.master_call_sheet(spark, small))
+    from callrecon.plans.sheet import sheet_schema
+
+    published = read_published(spark, targets.sheet, sheet_schema())
+    assert published.columns == sheet.master_call_sheet(spark, small).columns
+    assert spark_rows(published) == spark_rows(sheet.master_call_sheet(spark, small))
 
 
 def test_snapshot_counts_match_sources(spark, small):
