@@ -11,6 +11,7 @@ from callrecon.config import BLOCKED_SERIAL_KEYWORDS, COUNTRY_RECODES, COUNTRY_V
 from callrecon.functions import dates, numbers, text
 
 
+# Phones, names and serials below are made up for the test.
 def one_column(spark, values, fn, dtype="string"):
     df = spark.createDataFrame([(v,) for v in values], f"v {dtype}")
     return [r[0] for r in df.select(fn(F.col("v"))).collect()]

@@ -14,6 +14,7 @@ from callrecon.operators.graph import connected_components
 from callrecon.operators.order import numbered_in_order
 from callrecon.reports import checklists, verifications
 
+# Phones, names and serials below are made up for the test.
 T = dt.datetime
 
 
