@@ -54,3 +54,48 @@ def read_table_by_id_range(
 def read_tables(spark: SparkSession, url: str, names, partitions: int, properties: Mapping[str, str] | None = None) -> dict:
     """Name -> whole table, each read in parallel id ranges."""
     return {n: read_table_by_id_range(spark, url, n, partitions, properties) for n in names}
+
+
+def _connection(spark: SparkSession, url: str, properties: Mapping[str, str]):
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in properties.items():
+        props.setProperty(k, v)
+    driver = properties.get("driver")
+    if driver:
+        jvm.java.lang.Class.forName(driver)
+    return jvm.java.sql.DriverManager.getConnection(url, props)
+
+
+def replace_table(df: DataFrame, url: str, table: str, properties: Mapping[str, str], all_text: bool = True) -> None:
+    """Replace a warehouse table as a whole: readers see the old or the new table.
+
+    The rows are first loaded in parallel into a staging table (every column
+    as text when ``all_text``; the PostgreSQL dialect stores strings as
+    TEXT).  One short transaction then drops the old table and renames the
+    staging table into place; on failure it is rolled back, the old table
+    stays readable, the staging table this call created is dropped and the
+    error is raised.  Needs a database whose DDL is transactional.
+    """
+    import uuid
+
+    from callrecon.operators.columns import to_text
+
+    staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
+    out = to_text(df) if all_text else df
+    out.write.jdbc(url, staging, mode="errorifexists", properties=dict(properties))
+    conn = _connection(df.sparkSession, url, properties)
+    try:
+        conn.setAutoCommit(False)
+        stmt = conn.createStatement()
+        try:
+            stmt.execute(f"DROP TABLE IF EXISTS {table}")
+            stmt.execute(f"ALTER TABLE {staging} RENAME TO {table.split('.')[-1]}")
+            conn.commit()
+        except Exception:
+            conn.rollback()
+            conn.setAutoCommit(True)
+            stmt.execute(f"DROP TABLE IF EXISTS {staging}")
+            raise
+    finally:
+        conn.close()
