@@ -83,18 +83,19 @@ def replace_table(df: DataFrame, url: str, table: str, properties: Mapping[str,
 
     staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
     out = to_text(df) if all_text else df
-    out.write.jdbc(url, staging, mode="errorifexists", properties=dict(properties))
     conn = _connection(df.sparkSession, url, properties)
     try:
-        conn.setAutoCommit(False)
         stmt = conn.createStatement()
         try:
+            out.write.jdbc(url, staging, mode="errorifexists", properties=dict(properties))
+            conn.setAutoCommit(False)
             stmt.execute(f"DROP TABLE IF EXISTS {table}")
             stmt.execute(f"ALTER TABLE {staging} RENAME TO {table.split('.')[-1]}")
             conn.commit()
         except Exception:
-            conn.rollback()
-            conn.setAutoCommit(True)
+            if not conn.getAutoCommit():
+                conn.rollback()
+                conn.setAutoCommit(True)
             stmt.execute(f"DROP TABLE IF EXISTS {staging}")
             raise
     finally:
