@@ -48,6 +48,13 @@ def detail_shape(sources: Sources, cfg: RunConfig = REPORTING) -> DetailShape:
 def verification_detail(sources: Sources, cfg: RunConfig = REPORTING, shape: DetailShape | None = None) -> DataFrame:
     """The first reporting table, one row per phone.
 
+    Columns: ``phone`` (digits) and the record's own columns in call-report
+    order (``id`` … ``biomass_prospect_delivery_date``, the checklist
+    document removed), ``source_callsheet``, one text column per selected
+    survey question (in question order), then ``checklist_<item>_verified_status``
+    and ``checklist_<item>_updated_to`` per checklist item.  ``id`` is the
+    call id on call rows and the verification id on verification rows.
+
     The recency choice runs before the costly steps (answer join, document
     parsing): none of those steps changes the phone, timestamp or tie-break
     columns, and the checklist names are discovered over all rows first, so
