@@ -17,9 +17,12 @@ result.  Input columns other than the key and the text are ignored.
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +34,12 @@ MAX_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 8192
 #: Words whose ids a Python worker remembers before it starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 LONGEST_CACHED_WORD = 48
 TEXTS_AT_ONCE = 256
+SIGNS_IN_A_ROW = re.compile(r"[^\w \n\t][.,]|_[.,]")
+#: Letters whose lower case depends on their place or is two characters.
+CASE_DEPENDS = re.compile("[\u03a3\u0130]")
 
 
 def pack_documents(
@@ -123,24 +129,38 @@ def _tokenizer(path: str) -> tuple:
 def token_bytes(tokenizer_file: str, texts: list[str | None]) -> list[bytes]:
     """The ids of each text as little-endian unsigned 32-bit integers.
 
-    The tokenizer must treat the words between blanks and line feeds
-    independently and give blanks no ids of their own, as word-level BPE does;
-    then each distinct word is encoded once and looked up afterwards.
+    The tokenizer must be one of lower-case words: it treats words between blanks
+    independently, gives blanks no ids of their own, and takes letters, digits
+    and signs apart.  Then each distinct word is encoded once and looked up
+    afterwards.
     """
     tokenizer, known = _tokenizer(tokenizer_file)
     if len(known) > CACHED_WORDS:
         known.clear()
         known[""] = b""
-    words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-    new = list({w for ws in words for w in ws if w not in known})
+    words = [separate_words(t or "") for t in texts]
+    new = list(set().union(*words).difference(known))
     passing: dict[str, bytes] = {}
     for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        (known if len(word) <= LONGEST_CACHED_WORD else passing)[word] = np.array(encoding.ids, "<u4").tobytes()
+        (known if len(word) <= LONGEST_CACHED_WORD else passing)[word] = array("I", encoding.ids).tobytes()
     if passing:
         return [b"".join([known[w] if w in known else passing[w] for w in ws]) for ws in words]
     return [b"".join(map(known.__getitem__, ws)) for ws in words]
 
 
+def separate_words(text: str) -> list[str]:
+    """A text cut at blanks, in lower case and with points and commas apart where that leaves its ids alone.
+
+    Then a word is the same word at a sentence's start and end.  A point stays
+    with its word if other signs precede it, as signs in a row get ids together.
+    """
+    lower = text.lower()
+    plain = text.isascii() or not CASE_DEPENDS.search(text) and is_normalized("NFC", text) and is_normalized("NFC", lower)
+    if plain and not SIGNS_IN_A_ROW.search(lower):
+        text = lower.replace(".", " .").replace(",", " ,")
+    return text.replace("\n", " ").split(" ")
+
+
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The sequence (numbered from 0) and the offset there of each piece.
 
