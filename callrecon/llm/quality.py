@@ -147,7 +147,7 @@ def learned_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most_
     """Rules covering labelled bad documents, from a fixed sample of at most ``most_labelled`` labels."""
     usable = labels.where(F.col("quality").isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("__of"), "quality")
     sample = usable.groupBy("__of").agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("__of"), "__of").limit(most_labelled)
-    labelled = text_statistics(docs.select(key, "text").join(sample, F.col(key) == F.col("__of")))
+    labelled = text_statistics(docs.select(key, "text").join(F.broadcast(sample), F.col(key) == F.col("__of")))
     judged = labelled.select("__of", "quality", base_failed().alias("failed"), *RATIOS).collect()
     rows = [r.asDict() for r in judged if not r["failed"]]
     rows.sort(key=lambda r: (r["__of"], *(r[name] for name in RATIOS)))

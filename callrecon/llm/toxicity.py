@@ -155,7 +155,7 @@ def learned_field(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most_
     """A field from ``labels`` (the key and ``toxic``, 0 or 1) and their documents, a fixed sample of them."""
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col(key).isNotNull()).groupBy(F.col(key).alias("__of")).agg(F.max("toxic").alias("toxic"))
     sample = usable.orderBy(F.xxhash64("__of"), "__of").limit(most_labelled)
-    rows = docs.join(sample, F.col(key) == F.col("__of")).select("__of", "toxic", "text").collect()
+    rows = docs.join(F.broadcast(sample), F.col(key) == F.col("__of")).select("__of", "toxic", "text").collect()
     rows.sort(key=lambda r: (r["__of"], r["text"] or ""))
     texts = [WORD.findall((r["text"] or "").lower()) for r in rows]
     chosen = different([set(words) for words in texts])
