@@ -34,9 +34,11 @@ MAX_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 8192
 #: Words whose ids a Python worker remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 LONGEST_CACHED_WORD = 48
 TEXTS_AT_ONCE = 256
+WORDS_AT_ONCE = 2000
+MARK = "~"
 SIGNS_IN_A_ROW = re.compile(r"[^\w \n\t][.,]|_[.,]")
 #: Letters whose lower case depends on their place or is two characters.
 CASE_DEPENDS = re.compile("[\u03a3\u0130]")
@@ -121,9 +123,33 @@ def tokenized_pieces(
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> tuple:
-    from tokenizers import Tokenizer
+    """The tokenizer, the same without its steps before the vocabulary, and the words known so far."""
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-    return Tokenizer.from_file(path), {"": b""}
+    bare = Tokenizer.from_file(path)
+    bare.normalizer = normalizers.Sequence([])
+    bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return Tokenizer.from_file(path), bare, {"": b""}
+
+
+def encoded_words(tokenizer, bare, words: list[str]) -> Iterator[tuple[str, bytes]]:
+    """Each word with its ids.
+
+    Words of lower-case letters alone have nothing to normalize or take apart;
+    they are encoded many at a time with a mark between them.
+    """
+    (mark,) = tokenizer.encode(MARK, add_special_tokens=False).ids
+    plain = [w for w in words if w.isalpha() and w.islower() and is_normalized("NFC", w)]
+    for first in range(0, len(plain), WORDS_AT_ONCE):
+        part = plain[first : first + WORDS_AT_ONCE]
+        marked = [x for w in part for x in (w, MARK)]
+        ids = np.array(bare.encode_batch_fast([marked], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * np.flatnonzero(ids == mark)).tolist()
+        whole = ids.tobytes()
+        yield from zip(part, [whole[a:b] for a, b in zip([0, *[e + 4 for e in ends]], ends)])
+    others = list(set(words).difference(plain))
+    for word, encoding in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+        yield word, array("I", encoding.ids).tobytes()
 
 
 def token_bytes(tokenizer_file: str, texts: list[str | None]) -> list[bytes]:
@@ -134,15 +160,15 @@ def token_bytes(tokenizer_file: str, texts: list[str | None]) -> list[bytes]:
     and signs apart.  Then each distinct word is encoded once and looked up
     afterwards.
     """
-    tokenizer, known = _tokenizer(tokenizer_file)
+    tokenizer, bare, known = _tokenizer(tokenizer_file)
     if len(known) > CACHED_WORDS:
         known.clear()
         known[""] = b""
     words = [separate_words(t or "") for t in texts]
     new = list(set().union(*words).difference(known))
     passing: dict[str, bytes] = {}
-    for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        (known if len(word) <= LONGEST_CACHED_WORD else passing)[word] = array("I", encoding.ids).tobytes()
+    for word, ids in encoded_words(tokenizer, bare, new):
+        (known if len(word) <= LONGEST_CACHED_WORD else passing)[word] = ids
     if passing:
         return [b"".join([known[w] if w in known else passing[w] for w in ws]) for ws in words]
     return [b"".join(map(known.__getitem__, ws)) for ws in words]
