@@ -82,7 +82,8 @@ def _grouped(prints: DataFrame, key: str, max_distance: int) -> DataFrame:
         F.coalesce("group", "fingerprint").alias("group"),
         F.when(F.col("of").isNull(), F.col("least")).otherwise(F.col("component_id")).alias("component_id"),
     )
-    return prints.join(both, F.col("fingerprint") == F.col("of")).drop("of")
+    # Stored first, so that this is a plain join of two tables, in which Spark splits a fingerprint that very many rows have.
+    return prints.join(reliable_checkpoint(both), F.col("fingerprint") == F.col("of")).drop("of")
 
 
 def fingerprints(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
