@@ -105,8 +105,6 @@ class RunConfig:
     date_formats: tuple[str, ...] = ("M/d/yyyy",)
     # Date stamped as process_date; None means the current date.
     run_date: dt.date | None = None
-    # Upper bound on data-dependent columns (question texts, checklist items).
-    max_dynamic_columns: int = 1000
     # When a phone answers one question text more than once: "latest" keeps
     # the highest response id, "error" stops the run.
     on_duplicate_answer: str = "latest"

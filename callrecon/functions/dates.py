@@ -47,7 +47,7 @@ def parse_ts(c: Column | str, formats: Iterable[str] = ("M/d/yyyy",)) -> Column:
 
     Typed timestamps and dates pass through as timestamp_ntz.
     """
-    t = strip(_col(c).cast("string"))
+    t = _col(c).cast("string")
     parsers = [_iso(t)]
     for fmt in formats:
         if fmt not in _LAYOUTS:

@@ -40,11 +40,13 @@ _PYTHON_WORDS = (("True", "true"), ("False", "false"), ("None", "null"))
 def _bare_word(word: str) -> str:
     """Pattern matching ``word`` outside string literals.
 
-    ``\\G`` chains each match to the end of the previous one, and the lazy
-    prefix consumes whole strings as single units, so a word inside a string
-    is never a candidate.
+    ``\\G`` chains each match to the end of the previous one.  The prefix
+    consumes whole strings, runs of other signs and other whole words, so a
+    word inside a string is never a candidate.  It is possessive: it runs as a
+    loop, however long the document.
     """
-    return r"(?s)\G((?:" + _STRING[4:] + r"|[^\"'])*?)(?<![\w])" + word + r"(?![\w])"
+    sought = word + r"(?!\w)"
+    return r"(?s)\G((?:" + _STRING[4:] + r"|[^\"'\w]++|(?!" + sought + r")\w++)*+)" + sought
 
 
 def python_literal_as_json(c: Column | str) -> Column:
@@ -67,14 +69,16 @@ def parse_document(c: Column | str) -> Column:
     """VARIANT of a JSON or Python-literal document; NULL when unreadable.
 
     The reader stops after the first value and ignores what follows, so the
-    text is parsed as the only element of an array: trailing text makes the
-    whole document unreadable, as it should.
+    text is parsed as the first element of an array that ends with the text's
+    own hash.  Trailing text, even a closing bracket, keeps the hash from its
+    place and makes the whole document unreadable, as it should.
     """
     text = python_literal_as_json(c)
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", _READER_OPTIONS)
+    seal = F.md5(_col(c).cast("binary"))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<variant>", _READER_OPTIONS)
     # Written so the parse is referenced once: a CASE WHEN would evaluate it
     # again in its branch.
-    single = F.filter(F.array(wrapped), lambda a: F.size(a) == 1)
+    single = F.filter(F.array(wrapped), lambda a: (F.size(a) == 2) & (F.try_variant_get(a[1], "$", "string") == seal))
     return F.get(F.get(single, 0), 0)
 
 
@@ -149,4 +153,4 @@ def is_falsy(d: Column) -> Column:
 def updated_to_text(d: Column) -> Column:
     """Checklist correction text: falsy values and the text 'blank' give NULL."""
     text = python_text(d)
-    return F.when(~is_falsy(d) & (text != "blank"), text)
+    return F.when(~is_falsy(d) & ~((d["kind"] == "STRING") & (text == "blank")), text)

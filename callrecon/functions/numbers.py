@@ -9,21 +9,21 @@ from pyspark.sql import functions as F
 
 from callrecon.functions.text import _col, strip
 
-_INTEGER = r"^[+-]?[0-9]+\z"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Digits with an optional fraction of zeros; the digits are read as they stand.
+_WHOLE = r"^([+-]?[0-9]+)(?:\.0*)?\z"
+_POWER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[eE][+-]?[0-9]+\z"
 
 
 def to_int(c: Column | str) -> Column:
     """Integer value of a decimal text with integral value, else NULL.
 
     '2', '2.0' and ' 3' give 2, 2 and 3; '2.5', 'nan', '<NA>', '' and NULL
-    give NULL.  Numeric columns are cast directly.
+    give NULL.  No digit is lost on the way, up to the largest bigint.
     """
     t = strip(_col(c).cast("string"))
-    as_double = t.try_cast("double")
-    return (
-        F.when(t.rlike(_INTEGER), t.try_cast("bigint"))
-        .when(t.rlike(_DECIMAL) & (as_double == F.floor(as_double)), as_double.try_cast("bigint"))
+    power = t.try_cast("double")
+    return F.when(t.rlike(_WHOLE), F.regexp_extract(t, _WHOLE, 1).try_cast("bigint")).when(
+        t.rlike(_POWER) & (power == F.floor(power)), power.try_cast("bigint")
     )
 
 

@@ -157,7 +157,7 @@ def nullify_token(c: Column | str, token: str = "blank") -> Column:
 
 
 # A whole cell of the form ['…'] (greedy inner text, no line break).
-_LIST_LITERAL = r"^\['(.*)'\]$"
+_LIST_LITERAL = r"^\['(.*)'\]\z"
 
 
 def unwrap_list_literal(c: Column | str) -> Column:

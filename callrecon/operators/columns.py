@@ -117,34 +117,12 @@ def to_text(df: DataFrame) -> DataFrame:
     return df.select([text_value(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
 
 
-def _input_bytes(df: DataFrame) -> int:
-    """Total size of the files ``df`` reads."""
-    sc = df.sparkSession.sparkContext
-    conf = sc._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        path = sc._jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def spread(df: DataFrame, min_partitions: int | None = None, bytes_per_partition: int = 256 << 10) -> DataFrame:
-    """Round-robin ``df`` over more tasks when it has too few partitions for its size.
-
-    For CPU-heavy per-row work (document parsing) on inputs stored in a few
-    large row groups.  The target is one partition per ``bytes_per_partition``
-    of input files, at most one per core, so a small table is not cut into
-    thousands of tiny tasks on a large cluster.  Inputs that already have a
-    partition per core, as any large table does, pass through untouched.
+def spread(df: DataFrame, by: str = "id") -> DataFrame:
+    """Deal rows evenly over tasks by a hash of ``by``, for work that costs much per row.
+
+    Files may hold all their rows in a few large row groups, each read by one task.
     """
-    cores = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    current = df.rdd.getNumPartitions()
-    if current >= cores:
-        return df
-    target = max(1, min(cores, -(-_input_bytes(df) // bytes_per_partition)))
-    if current >= target:
-        return df
-    return df.repartition(target)
+    return df.repartition(by)
 
 
 def stamp(df: DataFrame, run_date=None, column: str = "process_date") -> DataFrame:

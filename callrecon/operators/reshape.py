@@ -2,7 +2,7 @@
 
 Both operators widen a table by data-dependent names.  The names are either
 given explicitly or discovered with one small distinct-values job; only the
-names (bounded by ``max_names``, an error beyond it) reach the driver, never
+names, which the result's schema holds anyway, reach the driver, never
 the rows.
 """
 
@@ -17,20 +17,13 @@ from callrecon.functions import documents as D
 from callrecon.functions.text import column_name
 
 
-class TooManyColumnsError(ValueError):
-    """A data-dependent widening would create more columns than allowed."""
-
-
 class DuplicateEntryError(ValueError):
     """A (key, name) pair holds more than one value under the "error" policy."""
 
 
-def collect_names(values: DataFrame, max_names: int) -> list:
-    """The distinct values of a one-column DataFrame, bounded by ``max_names``."""
-    rows = values.distinct().limit(max_names + 1).collect()
-    if len(rows) > max_names:
-        raise TooManyColumnsError(f"more than {max_names} distinct names")
-    return [r[0] for r in rows]
+def collect_names(values: DataFrame) -> list:
+    """The distinct values of a one-column DataFrame: names of the result's columns."""
+    return [r[0] for r in values.distinct().collect()]
 
 
 def widen(
@@ -147,7 +140,6 @@ def discover_checklist_names(
     column: str,
     required: Sequence[str] = (),
     preferred: Sequence[str] = (),
-    max_names: int = 1000,
 ) -> list[str]:
     """Item names found in usable documents, ordered for reporting.
 
@@ -158,7 +150,7 @@ def discover_checklist_names(
     # The outer explode carries no inferred non-empty filter, which the
     # optimizer would otherwise push below the parse and evaluate twice.
     found_df = staged.select(F.explode_outer(F.col(ITEMS)["name"]).alias("n")).filter(F.col("n").isNotNull())
-    found = {n for n in collect_names(found_df, max_names) if n is not None}
+    found = {n for n in collect_names(found_df) if n is not None}
     ordered = list(required)
     ordered += [n for n in preferred if n in found and n not in ordered]
     ordered += sorted(n for n in found if n not in ordered)

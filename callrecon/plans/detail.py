@@ -34,13 +34,12 @@ class DetailShape:
 
 def detail_shape(sources: Sources, cfg: RunConfig = REPORTING) -> DetailShape:
     """Discover the question columns and checklist item names (two small jobs)."""
-    svr = spread(sales_verification_rows(sources.verifications, cfg).select("metadata"))
+    svr = spread(sales_verification_rows(sources.verifications, cfg).select("id", "metadata"))
     names = discover_checklist_names(
         svr,
         "metadata",
         required=cfg.required_checklist_items,
         preferred=cfg.known_optional_checklist_items,
-        max_names=cfg.max_dynamic_columns,
     )
     return DetailShape(answer_columns(sources.questions, cfg), names)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from callrecon.config import DEFAULT, RunConfig
 from callrecon.plans.detail import verification_detail
 from callrecon.plans.sheet import SHEET_PARTITION_COLUMN, master_call_sheet, sheet_schema
-from callrecon.sources.publish import publish, read_published, read_version, version_key
+from callrecon.sources.publish import publish, read_version, version_key
 from callrecon.sources.tables import Sources, table_path
 
 
@@ -56,13 +56,13 @@ def refresh(spark: SparkSession, folder: str, run_date: dt.date, targets: Target
     cfg = cfg.with_run_date(run_date)
     inputs = sources_fingerprint(spark, folder)
     sources = Sources.from_folder(spark, folder)
-    publish(verification_detail(sources, cfg), targets.detail, version_key(inputs, run_date, "verification_detail"))
-    detail = read_published(spark, targets.detail)
+    detail_path = publish(verification_detail(sources, cfg), targets.detail, version_key(inputs, cfg, "verification_detail"))
+    detail = read_version(spark, detail_path)
     sheet = master_call_sheet(sources.history, detail, sources.registrations, cfg)
-    publish(sheet, targets.sheet, version_key(inputs, run_date, "master_call_sheet"), partition_by=[SHEET_PARTITION_COLUMN])
+    sheet_path = publish(sheet, targets.sheet, version_key(inputs, cfg, "master_call_sheet"), partition_by=[SHEET_PARTITION_COLUMN])
     counts = [
-        read_published(spark, target).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        for name, target in (("verification_detail", targets.detail), ("master_call_sheet", targets.sheet))
+        read_version(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, path in (("verification_detail", detail_path), ("master_call_sheet", sheet_path))
     ]
     return counts[0].unionByName(counts[1])
 
@@ -102,7 +102,7 @@ def refresh_published_sheet(
     previous_path = current_version_path(spark, sheet_target)
     if previous_path is None:
         raise FileNotFoundError(f"no published sheet under {sheet_target}")
-    key = version_key(previous_path, sources_fingerprint(spark, folder), run_date, "refresh")
+    key = version_key(previous_path, sources_fingerprint(spark, folder), cfg, "refresh")
     for v in reversed(committed_versions(spark, sheet_target)):
         if v.endswith(f"-{key}"):
             return read_version(spark, f"{sheet_target}/{v}", sheet_schema())

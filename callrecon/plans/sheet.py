@@ -168,7 +168,7 @@ def refresh_master_call_sheet(
     changed).  The result equals a full rebuild over the same history.
     """
     labels = [cfg.call_label, cfg.verification_label]
-    kept = previous.filter(~F.col("source_callsheet").isin(labels))
+    kept = previous.filter(F.col("source_callsheet").isNull() | ~F.col("source_callsheet").isin(labels))
     fresh = cleaned_sheet_rows(detail_as_sheet_rows(detail, cfg), cfg)
     lengths = kept.select(F.length("sn_mode").alias("n")).unionByName(fresh.select(F.length("sn_mode").alias("n")))
     longest = lengths.agg(F.max("n")).first()[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callrecon.config import REPORTING, RunConfig
 from callrecon.functions.text import ascii_column_name, literal_map, strip_leading_plus
 from callrecon.operators.keys import created_after
-from callrecon.operators.reshape import TooManyColumnsError, widen
+from callrecon.operators.reshape import widen
 
 
 def selected_questions(questions: DataFrame, cfg: RunConfig = REPORTING) -> DataFrame:
@@ -42,9 +42,7 @@ def answer_columns(questions: DataFrame, cfg: RunConfig = REPORTING) -> list[tup
     question id holding each name.  Only the bounded question list reaches
     the driver.
     """
-    rows = selected_questions(questions, cfg).select("id", "question").limit(cfg.max_dynamic_columns + 1).collect()
-    if len(rows) > cfg.max_dynamic_columns:
-        raise TooManyColumnsError(f"more than {cfg.max_dynamic_columns} selected questions")
+    rows = selected_questions(questions, cfg).select("id", "question").collect()
     return sorted(((r["id"], ascii_column_name(r["question"])) for r in rows), key=lambda t: t[0])
 
 

@@ -51,7 +51,6 @@ def _flattened(df: DataFrame) -> DataFrame:
         "metadata",
         required=REPORTING.required_checklist_items,
         preferred=REPORTING.known_optional_checklist_items,
-        max_names=REPORTING.max_dynamic_columns,
     )
     return flatten_checklist(df.select("id", "metadata"), "metadata", names)
 

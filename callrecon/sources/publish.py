@@ -6,9 +6,8 @@ Spark job into its own sub-folder; Spark's commit protocol adds the
 newest committed version, so they see either the previous table or the new
 one, never a part, and a failed write leaves the previous version readable.
 
-Versions are named ``<UTC time>-<key>``.  Publishing again with a key that
-already has a committed version does nothing, which makes a restarted run
-idempotent.
+Versions are named ``<UTC time>-<key>``.  Publishing again with the key of the
+newest version does nothing, which makes a restarted run idempotent.
 """
 
 from __future__ import annotations
@@ -66,19 +65,18 @@ def publish(
 ) -> str:
     """Write ``df`` as a new committed version of ``target``; returns its folder.
 
-    When a version with ``key`` is already committed nothing is written.
-    A version folder left without a commit marker by a stopped run is
-    rewritten; readers never look inside such folders.  ``partition_by``
+    When the newest committed version has this ``key`` nothing is written.
+    An older version with it is written again as the newest, so readers always
+    see what was published last.  A version folder left without a commit marker
+    by a stopped run is never read.  ``partition_by``
     lays the version out in folders by those columns, so readers filtering
     on them skip the other folders.
     """
     spark = df.sparkSession
-    for v in committed_versions(spark, target):
-        if v.endswith(f"-{key}"):
-            return f"{target}/{v}"
-    pending = [v for v in list_dirs(spark, target) if v.endswith(f"-{key}")]
-    name = pending[-1] if pending else f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{key}"
-    path = f"{target}/{name}"
+    newest = current_version_path(spark, target)
+    if newest and newest.endswith(f"-{key}"):
+        return newest
+    path = f"{target}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{key}"
     out = df.coalesce(partitions) if partitions else df
     writer = out.write.mode("overwrite")
     if partition_by:
@@ -162,6 +160,8 @@ def read_lines(spark: SparkSession, path: str, columns: list[str], sep: str = "\
         .option("escape", '"')
         .option("nullValue", null_marker)
         .option("multiLine", True)
+        # Otherwise the first line break found decides, which may be a carriage return inside a value.
+        .option("lineSep", "\n")
         .option("header", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -52,7 +52,7 @@ def python_flatten(text):
     for it in items:
         u = it["update_to"]
         updated = python_text(u) if u else None
-        out[it["name"]] = (python_text(it["verified"]), None if updated == "blank" else updated)
+        out[it["name"]] = (python_text(it["verified"]), None if u == "blank" else updated)
     return out
 
 
