@@ -272,6 +272,6 @@ def sampled_stretches(docs: DataFrame, text: str = "text", most: int = MOST_STRE
 
 
 def personal_spans(docs: DataFrame, text: str = "text", most_stretches: int = MOST_STRETCHES) -> DataFrame:
-    """``docs`` with the ``spans`` of personal data in each text."""
+    """``docs`` with the ``spans`` of personal data in each text; a column of that name is replaced."""
     weights = learned_weights(sampled_stretches(docs, text, most_stretches))
     return docs.withColumn("spans", spans_column(F.col(text), lambda: lambda t: find_personal(t, weights)))

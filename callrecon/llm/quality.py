@@ -132,7 +132,9 @@ def judged(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most_labelle
 
 def good_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most_labelled: int = MOST_LABELLED) -> DataFrame:
     """The documents that the rules keep, with their own columns."""
-    return judged(docs, labels, key, most_labelled).where("kept").select(*docs.columns)
+    # Kept aside as one value, the documents' columns may have any names.
+    whole = docs.select(F.struct("*").alias("__document"), key, "text")
+    return judged(whole, labels, key, most_labelled).where("kept").select("__document.*")
 
 
 def rejected(rules: Sequence[Rule]) -> Column:

@@ -16,7 +16,7 @@ them count once.
 
 Defined results: a null or empty text gets the score of a text without toxic
 words; labels that are null or not 0 or 1 are ignored; without labels every
-score is one half or less; repeated rows score alike; an empty table gives an
+score is below one half; repeated rows score alike; an empty table gives an
 empty result.
 """
 
@@ -155,7 +155,7 @@ def learned_field(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most_
     """A field from ``labels`` (the key and ``toxic``, 0 or 1) and their documents, a fixed sample of them."""
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col(key).isNotNull()).groupBy(F.col(key).alias("__of")).agg(F.max("toxic").alias("toxic"))
     sample = usable.orderBy(F.xxhash64("__of"), "__of").limit(most_labelled)
-    rows = docs.join(F.broadcast(sample), F.col(key) == F.col("__of")).select("__of", "toxic", "text").collect()
+    rows = docs.select(key, "text").join(F.broadcast(sample), F.col(key) == F.col("__of")).select("__of", "toxic", "text").collect()
     rows.sort(key=lambda r: (r["__of"], r["text"] or ""))
     texts = [WORD.findall((r["text"] or "").lower()) for r in rows]
     chosen = different([set(words) for words in texts])
@@ -250,6 +250,10 @@ def _ascent(seen: np.ndarray, truth: np.ndarray, own: np.ndarray, beside: np.nda
 def calibrated(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Logistic weights of the summaries, by Newton steps with a small penalty."""
     weights = np.zeros(x.shape[1])
+    if not len(toxic):
+        # Without labels nothing is called toxic.
+        weights[0] = -1.0
+        return weights
     for _ in range(25):
         p = 1 / (1 + np.exp(-x @ weights))
         curve = (x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(len(weights))
