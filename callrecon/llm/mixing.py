@@ -9,7 +9,7 @@ to its target.
 
 No queue is ever sorted in one task: running sums are taken over thousands of
 hash ranges per source, and the merged queue is cut by totals per range of
-virtual time before the one range holding the cut is sorted.
+virtual time, ever finer ones, before the few rows around the cut are sorted.
 
 Defined results: a null text has no words; a null source is a source of its
 own, ordered last; documents without words are never taken; repeated rows
@@ -31,6 +31,8 @@ WEIGHTS = (5, 2, 1)
 BUDGET_SHARE = 1.5
 REPEATS = 2
 RANGE_BITS = 12
+#: Rows of the merged queue that are sorted in one task to find where the budget ends.
+SORTED_AT_ONCE = 50_000
 
 
 def target_sizes(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = BUDGET_SHARE, repeats: int = REPEATS) -> DataFrame:
@@ -99,30 +101,33 @@ def mixed(docs: DataFrame, share: float = BUDGET_SHARE, repeats: int = REPEATS,
 
 
 def _cut(queue: DataFrame, share: float, repeats: int) -> float:
-    """The virtual time up to which the merged queue's words fit the budget."""
-    # Virtual times have no upper end; this squeezes them, in order, into a fixed number of ranges.
-    squeezed = F.floor(F.col("finish") / (1 + F.col("finish")) * F.lit(1 << RANGE_BITS))
-    queue = queue.withColumn("time_range", squeezed)
-    up_to = Window.orderBy("time_range").rowsBetween(Window.unboundedPreceding, 0)
-    totals = (
-        queue.groupBy("time_range")
-        .agg(F.sum("size").alias("words"), F.max("finish").alias("last"))
-        .withColumn("until", F.sum("words").over(up_to))
-        .withColumn("budget", F.sum("words").over(Window.partitionBy()) * F.lit(share / repeats))
-        .withColumn("previous", F.lag("last").over(Window.orderBy("time_range")))
-    )
-    holding = totals.where("until > budget").orderBy("time_range").first()
-    if holding is None:
-        return float("inf")
-    spent = holding["until"] - holding["words"]
+    """The virtual time up to which the merged queue's words fit the budget.
+
+    Words are summed per range of virtual time, then again inside the range
+    where the budget runs out, until few enough rows are left there to sort.
+    """
+    totals = [F.sum("size").alias("words"), F.min("finish").alias("first"), F.max("finish").alias("last"), F.count("*").alias("rows")]
+    at = queue.agg(*totals).first()
+    budget, spent, fits = (at["words"] or 0) * share / repeats, 0, -1.0
+    while at["rows"] > SORTED_AT_ONCE and at["first"] < at["last"]:
+        inside = queue.where(F.col("finish").between(at["first"], at["last"]))
+        time_range = F.floor((F.col("finish") - at["first"]) / (at["last"] - at["first"]) * (1 << RANGE_BITS))
+        for at in inside.groupBy(time_range.alias("time_range")).agg(*totals).orderBy("time_range").collect():
+            if spent + at["words"] > budget:
+                break
+            spent, fits = spent + at["words"], at["last"]
+        else:
+            return fits
     last = (
-        queue.where(F.col("time_range") == holding["time_range"])
-        .withColumn("spent", F.lit(spent) + F.sum("size").over(Window.orderBy("finish")))
-        .where(F.col("spent") <= holding["budget"])
+        queue.where(F.col("finish").between(at["first"], at["last"]))
+        .groupBy("finish")
+        .agg(F.sum("size").alias("words"))
+        .withColumn("spent", F.lit(spent) + F.sum("words").over(Window.orderBy("finish")))
+        .where(F.col("spent") <= budget)
         .agg(F.max("finish"))
         .first()[0]
     )
-    return last if last is not None else holding["previous"] if holding["previous"] is not None else -1.0
+    return fits if last is None else last
 
 
 def mixed_rows(docs: DataFrame, share: float = BUDGET_SHARE, repeats: int = REPEATS, weights: Sequence[float] = WEIGHTS, key: str = "doc_id") -> DataFrame:

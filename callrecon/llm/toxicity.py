@@ -27,7 +27,7 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import comb
+from math import comb, exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -195,12 +195,20 @@ def telling_words(texts: list[list[str]], toxic: np.ndarray) -> list[str]:
         n = everywhere[word]
         # Most words are no more common than expected; only the others need the exact tail.
         if a >= 3 and a > 2 * share * n:
-            chance = sum(comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(a, n + 1)) if n < 400 else 0.0
+            chance = _chance_of_more(a, n, share)
             if chance < CHANCE:
                 found.append((chance, -a, word))
     return [word for _, _, word in sorted(found)[:MOST_WORDS]]
 
 
+def _chance_of_more(a: int, n: int, share: float) -> float:
+    """How likely at least ``a`` of ``n`` documents are toxic if each is with probability ``share``; an upper bound for large ``n``."""
+    if n < 400:
+        return sum(comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(a, n + 1))
+    excess = a * log(a / (n * share)) + ((n - a) * log((n - a) / (n * (1 - share))) if a < n else 0.0)
+    return exp(-excess)
+
+
 def fitted(texts: list[list[str]], toxic: np.ndarray) -> Field:
     """Weights by gradient ascent on the likelihood of the tags, then the calibration of document scores."""
     words = {w: i + 1 for i, w in enumerate(telling_words(texts, toxic))}

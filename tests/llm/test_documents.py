@@ -72,6 +72,14 @@ def test_sources_come_near_their_targets(spark):
     assert mixing.mixed_rows(docs).count() == sum(r.copies for r in mix)
 
 
+def test_the_mix_ends_at_the_same_place_however_few_rows_are_sorted(spark, monkeypatch):
+    docs = spark.range(600).selectExpr("id as doc_id", "repeat('w ', cast(1 + id % 7 as int)) as text", "concat('s', id % 3) as source")
+    whole = Counter(map(tuple, mixing.mixed(docs).collect()))
+    monkeypatch.setattr(mixing, "SORTED_AT_ONCE", 1)
+    monkeypatch.setattr(mixing, "RANGE_BITS", 3)
+    assert Counter(map(tuple, mixing.mixed(docs).collect())) == whole
+
+
 def test_targets_stop_at_twice_a_source_and_the_rest_is_shared(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 400), ("c", 290), (None, 300)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.target_sizes(sizes).collect()}
