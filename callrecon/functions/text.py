@@ -194,11 +194,11 @@ def column_name_expr(c: Column | str) -> Column:
     """Safe column name from free text, as a Spark expression.
 
     Lower-case, each space character to '_', then delete every character that
-    is neither a word character nor white space.  No trimming or collapsing,
-    and accented letters stay.
+    is neither a letter, a digit, '_' nor white space.  No trimming or
+    collapsing; accented letters stay, accents standing alone go.
     """
     v = F.replace(F.lower(_col(c)), F.lit(" "), F.lit("_"))
-    return F.regexp_replace(v, r"(?U)[^\w\s]", "")
+    return F.regexp_replace(v, r"(?U)[^\p{L}\p{N}_\s]", "")
 
 
 _NAME_DROP = re.compile(r"[^\w\s]")

@@ -102,9 +102,9 @@ def text_value(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-        frac = F.regexp_replace(F.date_format(c, "SSSSSS"), "0+$", "")
-        return F.when(frac == "", whole).otherwise(F.concat(whole, F.lit("."), F.date_format(c, "SSSSSS")))
+        # A cast keeps the wall clock as it is, also where the session's zone skips an hour.
+        text = c.cast("string")
+        return F.when(F.contains(text, F.lit(".")), F.rpad(text, len("yyyy-MM-dd HH:mm:ss.SSSSSS"), "0")).otherwise(text)
     if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
         return F.to_json(c)
     if isinstance(data_type, T.VariantType):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from callrecon.config import DEFAULT, RunConfig
 from callrecon.plans.detail import verification_detail
-from callrecon.plans.sheet import SHEET_PARTITION_COLUMN, master_call_sheet, sheet_schema
+from callrecon.plans.sheet import ORIGIN, master_call_sheet, sheet_schema
 from callrecon.sources.publish import publish, read_version, version_key
 from callrecon.sources.tables import Sources, table_path
 
@@ -58,8 +58,8 @@ def refresh(spark: SparkSession, folder: str, run_date: dt.date, targets: Target
     sources = Sources.from_folder(spark, folder)
     detail_path = publish(verification_detail(sources, cfg), targets.detail, version_key(inputs, cfg, "verification_detail"))
     detail = read_version(spark, detail_path)
-    sheet = master_call_sheet(sources.history, detail, sources.registrations, cfg)
-    sheet_path = publish(sheet, targets.sheet, version_key(inputs, cfg, "master_call_sheet"), partition_by=[SHEET_PARTITION_COLUMN])
+    sheet = master_call_sheet(sources.history, detail, sources.registrations, cfg, with_origin=True)
+    sheet_path = publish(sheet, targets.sheet, version_key(inputs, cfg, "master_call_sheet"), partition_by=[ORIGIN])
     counts = [
         read_version(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, path in (("verification_detail", detail_path), ("master_call_sheet", sheet_path))
@@ -108,6 +108,6 @@ def refresh_published_sheet(
             return read_version(spark, f"{sheet_target}/{v}", sheet_schema())
     sources = Sources.from_folder(spark, folder)
     detail = verification_detail(sources, cfg)
-    previous = read_version(spark, previous_path, sheet_schema())
+    previous = read_version(spark, previous_path, sheet_schema(with_origin=True))
     refreshed = refresh_master_call_sheet(previous, detail, sources.registrations, cfg)
-    return read_version(spark, publish(refreshed, sheet_target, key, partition_by=[SHEET_PARTITION_COLUMN]), sheet_schema())
+    return read_version(spark, publish(refreshed, sheet_target, key, partition_by=[ORIGIN]), sheet_schema())

@@ -21,23 +21,23 @@ from callrecon.operators.validate import match_flag, max_length, valid_format_fl
 
 SHEET_OUTPUT_COLUMNS = SHEET_COLUMNS + ("sn_match", "valid_sn_cc", "process_date", "survey_id")
 
-# Column the published sheet is laid out by: history sheets and the two
-# detail sources land in separate folders, so a refresh that replaces the
-# detail-derived rows reads only the history folders.
-SHEET_PARTITION_COLUMN = "source_callsheet"
+# Column the published sheet is laid out by: rows from the history and rows
+# from the detail land in separate folders, so a refresh that replaces the
+# latter reads only the former, whatever their source label says.
+ORIGIN, FROM_HISTORY, FROM_DETAIL = "row_origin", "history", "detail"
 
 
-def sheet_schema():
+def sheet_schema(with_origin: bool = False):
     """Schema of the master call sheet, for reading a published copy back."""
     from pyspark.sql import types as T
 
     types = {"sn_match": T.BooleanType(), "valid_sn_cc": T.BooleanType(), "process_date": T.DateType(),
              "call_max_date": T.DateType(), "start_date": T.DateType(), "survey_id": T.LongType()}
-    return T.StructType([T.StructField(c, types.get(c, T.StringType()), True) for c in SHEET_OUTPUT_COLUMNS])
+    return T.StructType([T.StructField(c, types.get(c, T.StringType()), True) for c in (*SHEET_OUTPUT_COLUMNS, *[ORIGIN] * with_origin)])
 
 
 def _timestamp_text(c: str):
-    return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
+    return F.substring_index(F.col(c).cast("string"), ".", 1)
 
 
 def detail_as_sheet_rows(detail: DataFrame, cfg: RunConfig = REPORTING) -> DataFrame:
@@ -94,6 +94,7 @@ def cleaned_sheet_rows(rows: DataFrame, cfg: RunConfig = REPORTING) -> DataFrame
         "primary_fuel",
         "country",
         "source_callsheet",
+        *[c for c in rows.columns if c == ORIGIN],
     )
 
 
@@ -108,8 +109,13 @@ def flag_rows(cleaned: DataFrame, longest_serial: int | None, cfg: RunConfig = R
 
 
 def finish_sheet(flagged: DataFrame, registrations: DataFrame, cfg: RunConfig = REPORTING, backfill_serial: bool = False) -> DataFrame:
-    """Distinct rows, registration survey id, dates and zero-defaulted attempts."""
-    distinct = flagged.dropDuplicates()
+    """Distinct rows, registration survey id, dates and zero-defaulted attempts.
+
+    With an origin column, a row of both origins counts as history.
+    """
+    origin = [c for c in flagged.columns if c == ORIGIN]
+    values = [c for c in flagged.columns if c != ORIGIN]
+    distinct = flagged.groupBy(*values).agg(F.max(ORIGIN).alias(ORIGIN)) if origin else flagged.dropDuplicates()
     regs = registration_per_phone(registrations)
     with_id = lookup(distinct, regs, ("phone", "phone"), "survey_id")
     if backfill_serial:
@@ -123,7 +129,7 @@ def finish_sheet(flagged: DataFrame, registrations: DataFrame, cfg: RunConfig =
             else default_missing("call_attempts", cfg.missing_attempt_tokens).alias(c)
             if c == "call_attempts"
             else F.col(c)
-            for c in SHEET_OUTPUT_COLUMNS
+            for c in (*SHEET_OUTPUT_COLUMNS, *origin)
         ]
     )
     return out
@@ -135,6 +141,7 @@ def master_call_sheet(
     registrations: DataFrame,
     cfg: RunConfig = REPORTING,
     backfill_serial: bool = False,
+    with_origin: bool = False,
 ) -> DataFrame:
     """The second reporting table.
 
@@ -144,9 +151,13 @@ def master_call_sheet(
     aggregate job); rows equal in all 18 columns collapse (start_date
     parsed, call_max_date and call_attempts still raw, so equal final rows
     may remain); the registration survey id is looked up by phone; dates
-    are truncated and missing attempts become '0'.
+    are truncated and missing attempts become '0'.  ``with_origin`` adds the
+    column that a published sheet is laid out by.
     """
-    union = history.select(*SHEET_COLUMNS).unionByName(detail_as_sheet_rows(detail, cfg))
+    old, new = history.select(*SHEET_COLUMNS), detail_as_sheet_rows(detail, cfg)
+    if with_origin:
+        old, new = old.withColumn(ORIGIN, F.lit(FROM_HISTORY)), new.withColumn(ORIGIN, F.lit(FROM_DETAIL))
+    union = old.unionByName(new)
     cleaned = cleaned_sheet_rows(union, cfg)
     longest = max_length(cleaned.select("sn_mode"), "sn_mode")
     return finish_sheet(flag_rows(cleaned, longest, cfg), registrations, cfg, backfill_serial)
@@ -160,15 +171,14 @@ def refresh_master_call_sheet(
 ) -> DataFrame:
     """Refresh a published sheet: keep its history rows, rebuild the detail-derived rows.
 
-    Rows whose source_callsheet is a detail label are dropped and rebuilt
-    from the current detail.  The kept history rows are already cleaned and
+    Rows that came from the detail are dropped and rebuilt from the current
+    one.  The kept history rows are already cleaned and
     de-duplicated; only what depends on the whole table or the run is
     recomputed for them: valid_sn_cc (the longest serial may have changed),
     process_date (this run's date) and survey_id (registrations may have
     changed).  The result equals a full rebuild over the same history.
     """
-    labels = [cfg.call_label, cfg.verification_label]
-    kept = previous.filter(F.col("source_callsheet").isNull() | ~F.col("source_callsheet").isin(labels))
+    kept = previous.filter(F.col(ORIGIN) == FROM_HISTORY)
     fresh = cleaned_sheet_rows(detail_as_sheet_rows(detail, cfg), cfg)
     lengths = kept.select(F.length("sn_mode").alias("n")).unionByName(fresh.select(F.length("sn_mode").alias("n")))
     longest = lengths.agg(F.max("n")).first()[0]
@@ -180,4 +190,5 @@ def refresh_master_call_sheet(
     kept = kept.withColumn("valid_sn_cc", valid_format_flag("sn_cc", cfg.min_serial_length, longest)).withColumn(
         "process_date", process_date
     )
-    return kept.select(*SHEET_OUTPUT_COLUMNS).unionByName(new_rows.select(*SHEET_OUTPUT_COLUMNS))
+    new_rows = new_rows.withColumn(ORIGIN, F.lit(FROM_DETAIL))
+    return kept.select(*SHEET_OUTPUT_COLUMNS, ORIGIN).unionByName(new_rows.select(*SHEET_OUTPUT_COLUMNS, ORIGIN))

@@ -37,12 +37,17 @@ def selected_answers_long(contacts: DataFrame, questions: DataFrame, responses:
 def answer_columns(questions: DataFrame, cfg: RunConfig = REPORTING) -> list[tuple[int, str]]:
     """(question id, column name) of every selected question, in question order.
 
-    Column names are the question text cleaned to a-z, 0-9 and '_'; texts
-    landing on one name share a column.  Columns are ordered by the lowest
+    Column names are the question text cleaned to a-z, 0-9 and '_'; equal
+    texts share a column, and different texts landing on one name are an error.  Columns are ordered by the lowest
     question id holding each name.  Only the bounded question list reaches
     the driver.
     """
     rows = selected_questions(questions, cfg).select("id", "question").collect()
+    text_of: dict[str, str] = {}
+    for r in rows:
+        other = text_of.setdefault(ascii_column_name(r["question"]), r["question"])
+        if other != r["question"]:
+            raise ValueError(f"two questions give one column name: {other!r} and {r['question']!r}")
     return sorted(((r["id"], ascii_column_name(r["question"])) for r in rows), key=lambda t: t[0])
 
 

@@ -13,6 +13,7 @@ from callrecon.operators.columns import to_text
 from callrecon.operators.validate import match_flag, max_length, valid_format_flag
 from callrecon.plans import detail as detail_plan
 from callrecon.plans import sheet as plan
+from callrecon.plans.run import sources_fingerprint
 from callrecon.sources import publish as pub
 from callrecon.sources.lake import reliable_checkpoint, run_folder
 from callrecon.sources.tables import Sources, read_history, read_table
@@ -122,10 +123,14 @@ def master_call_sheet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def master_call_sheet_text_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The master call sheet published as an all-text table, read back from the lake."""
-    target = run_folder(spark, "master_call_sheet_text_table")
-    pub.publish_text_table(master_call_sheet(spark, folder), target, pub.version_key(folder, REPORTING.run_date))
-    return pub.read_published(spark, target)
+    """The master call sheet published as an all-text table, read back from the lake.
+
+    Each source folder has one such table; publishing replaces it whole, and
+    readers see the previous one until the new one is complete.
+    """
+    target = run_folder(spark, "master_call_sheet_text_table", key=folder)
+    key = pub.version_key(sources_fingerprint(spark, folder), REPORTING)
+    return pub.read_version(spark, pub.publish_text_table(master_call_sheet(spark, folder), target, key))
 
 
 def master_call_sheet_tsv_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from callrecon.functions.text import full_name, standard_country
 from callrecon.operators.keys import latest_per_key
 from callrecon.operators.order import numbered_in_order
 from callrecon.plans import calls as plan
-from callrecon.sources.tables import read_table
+from callrecon.sources.tables import read_table, table_path
 
 
 def _verifications(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,13 +143,13 @@ def survey_id_text(spark: SparkSession, folder: str) -> DataFrame:
 def phone_keyed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Contacts and sales verifications keyed by a common phone column.
 
-    Each table's phone column is found by name (``phone``, else
-    ``main_contact``) and renamed ``phone``.
+    Each table's phone column is found by name among the columns its files
+    have (``phone``, else ``main_contact``) and renamed ``phone``.
     """
     from callrecon.operators.columns import resolve_key
 
     parts = []
     for table in ("contacts", "sales_verification"):
-        df = resolve_key(read_table(spark, folder, table), ["phone", "main_contact"], "phone")
+        df = resolve_key(spark.read.parquet(table_path(folder, table)), ["phone", "main_contact"], "phone")
         parts.append(df.select(F.lit(table).alias("source_table"), "id", "phone"))
     return parts[0].unionByName(parts[1])

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callrecon.sources.publish import publish, read_published
+from callrecon.sources.publish import publish, read_version
 
 
 def snapshot_tables(
@@ -27,7 +27,6 @@ def snapshot_tables(
     """
     counts = []
     for t in tables:
-        target = os.path.join(target_root, t)
-        publish(read(t), target, key)
-        counts.append(read_published(spark, target).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count"))
+        written = publish(read(t), os.path.join(target_root, t), key)
+        counts.append(read_version(spark, written).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, counts)

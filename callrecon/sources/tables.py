@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callrecon.operators.columns import project
+from callrecon.operators.columns import project, require_columns
 from callrecon.sources import schemas
 
 
@@ -22,8 +22,10 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One source table with its declared schema."""
-    return spark.read.schema(schemas.SOURCES[table]).parquet(table_path(folder, table))
+    """One source table with its declared schema; a declared column that the files lack is an error."""
+    path, schema = table_path(folder, table), schemas.SOURCES[table]
+    require_columns(spark.read.parquet(path), schema.fieldNames())
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

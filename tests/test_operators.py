@@ -160,3 +160,31 @@ def test_stamp(spark):
     df = stamp(spark.range(2), dt.date(2030, 1, 1))
     assert {r.process_date for r in df.collect()} == {dt.date(2030, 1, 1)}
     assert stamp(spark.range(1)).first().process_date == dt.date.today()
+
+
+def test_wall_clock_is_kept_where_the_zone_skips_an_hour(spark):
+    from callrecon.operators.columns import to_text
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.sql("select timestamp_ntz'2025-03-09 02:30:00' as a, timestamp_ntz'2025-03-09 02:30:00.5' as b")
+        assert tuple(to_text(times).first()) == ("2025-03-09 02:30:00", "2025-03-09 02:30:00.500000")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_questions_with_one_column_name_are_named(spark):
+    from callrecon.plans.surveys import answer_columns
+
+    questions = spark.createDataFrame([(62, 8, "How many?"), (63, 8, "How many")], "id long, survey_id long, question string")
+    with pytest.raises(ValueError, match="How many"):
+        answer_columns(questions)
+
+
+def test_accents_standing_alone_leave_column_names(spark):
+    from callrecon.functions.text import column_name, column_name_expr
+
+    text = "Cafe\u0301 cr\u00e8me 2"
+    got = spark.createDataFrame([(text,)], "q string").select(column_name_expr("q")).first()[0]
+    assert got == column_name(text) == "cafe_cr\u00e8me_2"

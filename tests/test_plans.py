@@ -63,10 +63,13 @@ def test_refresh_reads_only_history_folders(spark, small):
 
     from pyspark.sql import functions as F
 
-    from callrecon.plans.sheet import SHEET_PARTITION_COLUMN, sheet_schema
+    from callrecon.plans.sheet import FROM_HISTORY, ORIGIN, master_call_sheet, sheet_schema
     from callrecon.sources.publish import publish, read_published
+    from callrecon.sources.tables import Sources
 
     target = os.path.join(tempfile.mkdtemp(prefix="callrecon-plan-"), "sheet")
-    publish(sheet.master_call_sheet(spark, small), target, "k", partition_by=[SHEET_PARTITION_COLUMN])
-    kept = read_published(spark, target, sheet_schema()).filter(~F.col("source_callsheet").isin(["call_disposition", "sales_verification"]))
-    assert re.search(r"PartitionFilters: \[NOT source_callsheet#\d+ IN \(call_disposition,sales_verification\)\]", plan_of(kept))
+    src = Sources.from_folder(spark, small)
+    rows = master_call_sheet(src.history, sheet.verification_detail(spark, small), src.registrations, with_origin=True)
+    publish(rows, target, "k", partition_by=[ORIGIN])
+    kept = read_published(spark, target, sheet_schema(with_origin=True)).filter(F.col(ORIGIN) == FROM_HISTORY)
+    assert re.search(r"PartitionFilters: \[isnotnull\(row_origin#\d+\), \(row_origin#\d+ = history\)\]", plan_of(kept))

@@ -9,7 +9,8 @@ import tempfile
 from callrecon.config import REPORTING
 from callrecon.plans import run as run_plan
 from callrecon.reports import runs, sheet
-from callrecon.sources.publish import committed_versions, read_published
+from callrecon.sources.lake import reliable_checkpoint
+from callrecon.sources.publish import committed_versions, publish, read_published, read_version
 from tests.helpers import spark_rows
 
 
@@ -54,3 +55,30 @@ def test_snapshot_counts_match_sources(spark, small):
     got = {r.table_name: r.row_count for r in runs.source_tables_snapshot(spark, small).collect()}
     for t in runs.SNAPSHOT_TABLES:
         assert got[t] == spark.read.parquet(os.path.join(small, f"{t}.parquet")).count()
+
+
+def test_text_table_is_replaced_in_place(spark, small):
+    first = sheet.master_call_sheet_text_table(spark, small)
+    again = sheet.master_call_sheet_text_table(spark, small)
+    assert first.inputFiles() == again.inputFiles()
+    assert set(dict(first.dtypes).values()) == {"string"}
+
+
+def test_refresh_keeps_history_rows_whatever_their_label(spark, small):
+    from callrecon.plans import sheet as plan
+    from callrecon.sources.tables import Sources
+
+    src = Sources.from_folder(spark, small)
+    # Labels made up for the test: none, an empty one, and one that detail rows carry.
+    labels = [None, "", REPORTING.call_label]
+    old = src.history.limit(1).collect()[0].asDict()
+    rows = [tuple({**old, "name": f"kept {i}", "source_callsheet": label}.values()) for i, label in enumerate(labels)]
+    history = spark.createDataFrame(rows, src.history.schema)
+    detail = reliable_checkpoint(sheet.verification_detail(spark, small).limit(20))
+    target = os.path.join(tempfile.mkdtemp(prefix="callrecon-run-"), "sheet")
+    before = plan.master_call_sheet(history, detail.limit(5), src.registrations, REPORTING, with_origin=True)
+    path = publish(before, target, "before", partition_by=[plan.ORIGIN])
+    previous = read_version(spark, path, plan.sheet_schema(with_origin=True))
+    got = plan.refresh_master_call_sheet(previous, detail, src.registrations, REPORTING).drop(plan.ORIGIN)
+    assert {r.source_callsheet for r in got.filter("name like 'kept %'").collect()} == set(labels)
+    assert spark_rows(got) == spark_rows(plan.master_call_sheet(history, detail, src.registrations, REPORTING))

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from callrecon.operators.columns import MissingColumnError
 from callrecon.sources import schemas
 from callrecon.sources.tables import Sources, read_table
 
@@ -25,3 +26,11 @@ def test_changed_upstream_type_fails_loudly(spark, small):
     contacts.write.parquet(os.path.join(folder, "contacts.parquet"))
     with pytest.raises(Exception):
         read_table(spark, folder, "contacts").collect()
+
+
+def test_missing_source_column_is_named(spark, small):
+    folder = tempfile.mkdtemp(prefix="callrecon-sources-")
+    contacts = spark.read.parquet(os.path.join(small, "contacts.parquet")).withColumnRenamed("phone", "telephone")
+    contacts.write.parquet(os.path.join(folder, "contacts.parquet"))
+    with pytest.raises(MissingColumnError, match="phone"):
+        read_table(spark, folder, "contacts")
