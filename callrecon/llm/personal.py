@@ -11,7 +11,10 @@ kinds together.
 The field only looks at stretches around digits and ``@``.  It learns from a
 fixed sample of at most ``most_stretches`` stretches of the data, labelled by
 the fixed patterns; each also teaches through copies with a part left out or
-written otherwise, and through broken copies that are no personal data.
+written otherwise, and through broken copies that are no personal data.  What
+the data itself holds in such another form has no label: it may well be
+personal data that the fixed patterns miss.  Half of the sample is kept for
+stretches with personal data, in equal shares for each kind, however rare.
 
 Defined results: a null text is empty and has no spans; very long texts are
 scanned whole; without any stretch to learn from nothing is added; repeated
@@ -21,6 +24,7 @@ rows are scanned alike; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from math import exp, log
@@ -30,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callrecon.llm.spans import Span, in_order, spans_column
+from callrecon.sources.lake import reliable_checkpoint
 
 KINDS = ("email", "ip", "card", "phone")
 MOST_STRETCHES = 2000
@@ -214,20 +219,40 @@ def lessons(stretch: str) -> Iterator[tuple[str, set[tuple[str, int, int]]]]:
             yield "999." + span.split(".", 1)[1], set()
 
 
+def form(text: str) -> tuple[int, ...]:
+    """What a number keeps under other signs: the lengths of its groups of digits, and whether a long one's check digit is right."""
+    number = digits(text)
+    return (*map(len, re.findall(r"[0-9]+", text)), len(number) >= 12 and passes_luhn(number))
+
+
+def unlabelled(lattice: Lattice, gold: set[tuple[str, int, int]], forms: set[tuple[int, ...]]) -> set[tuple[int, int]]:
+    """Segments that may be personal data in one of the other ``forms``, and those that overlap them."""
+    places = {(i, j): lattice.span((i, j, "")) for i, j, _ in lattice.segments}
+    free = [(i, j) for (i, j), (a, b) in places.items() if all(b <= x or a >= y for _, x, y in gold)]
+    possible = [(i, j) for i, j in free if form(lattice.text[slice(*places[i, j])]) in forms]
+    return {(i, j) for i, j in places if any(i < y and j > x for x, y in possible)} if possible else set()
+
+
 def learned_weights(examples: list[str]) -> Weights:
     """Weights that make the labelled segments probable, by gradient steps on one stretch after another."""
+    written = [list(lessons(text)) for text in examples]
+    forms = {form(copy) for _, *copies in written for copy, gold in copies if gold}
     taught = []
-    for text in examples:
-        for copy, gold in lessons(text):
+    for own in written:
+        for n, (copy, gold) in enumerate(own):
             lattice = Lattice(copy)
-            if lattice.segments:
-                taught.append((lattice, gold))
+            # Copies are labelled in full; only what the data holds can be missing a label.
+            unsure = unlabelled(lattice, gold, forms) if n == 0 else set()
+            if len(unsure) < len(lattice.segments):
+                taught.append((lattice, gold, unsure))
     weights: Weights = defaultdict(float)
     for epoch in range(EPOCHS):
         rate = 0.5 / (1 + epoch)
-        for lattice, gold in taught:
+        for lattice, gold, unsure in taught:
             features = {(i, j): f for i, j, f in lattice.segments}
             for segment, p in lattice.probabilities(weights).items():
+                if segment[:2] in unsure:
+                    continue
                 step = rate * (((segment[2], *lattice.span(segment)) in gold) - p)
                 if abs(step) > 1e-4:
                     for f in features[segment[:2]]:
@@ -260,15 +285,23 @@ def _all_taken(lattice: Lattice, taken: list[tuple[int, int]]) -> bool:
 
 
 def sampled_stretches(docs: DataFrame, text: str = "text", most: int = MOST_STRETCHES) -> list[str]:
-    """Different stretches of all texts, those with the least hashes."""
+    """Different stretches of all texts, those with the least hashes among the ones that hold each kind, and among the rest."""
+    shares = {kind: most // (2 * len(KINDS)) for kind in KINDS} | {"": most // 2}
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least: dict[str, set[tuple[int, str]]] = {kind: set() for kind in shares}
         for batch in batches:
-            own = {t[a:b] for t in batch.column(0).to_pylist() if t for a, b in stretches(t) if b - a <= LONGEST_TAUGHT}
-            yield pa.RecordBatch.from_arrays([pa.array(sorted(own), pa.string())], ["stretch"])
-
-    every = docs.select(text).mapInArrow(found, "stretch string").distinct()
-    return [r["stretch"] for r in every.orderBy(F.xxhash64("stretch"), "stretch").limit(most).collect()]
+            for stretch in {t[a:b] for t in batch.column(0).to_pylist() if t for a, b in stretches(t) if b - a <= LONGEST_TAUGHT}:
+                for kind in {s[0] for s in base_spans(stretch)} or {""}:
+                    least[kind].add((zlib.crc32(stretch.encode()), stretch))
+            least = {kind: set(sorted(own)[: shares[kind]]) for kind, own in least.items()}
+        rows = [(kind, *x) for kind, own in least.items() for x in sorted(own)]
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
+
+    schema = pa.schema([("kind", pa.string()), ("hash", pa.int64()), ("stretch", pa.string())])
+    every = reliable_checkpoint(docs.select(text).mapInArrow(found, "kind string, hash long, stretch string").distinct())
+    chosen = [every.where(F.col("kind") == kind).orderBy("hash", "stretch").limit(share) for kind, share in shares.items()]
+    return sorted({r["stretch"] for own in chosen for r in own.collect()}, key=lambda s: (zlib.crc32(s.encode()), s))
 
 
 def personal_spans(docs: DataFrame, text: str = "text", most_stretches: int = MOST_STRETCHES) -> DataFrame:

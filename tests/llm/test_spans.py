@@ -49,6 +49,28 @@ def test_the_field_finds_other_forms_and_leaves_clean_numbers():
         assert found(clean) == []
 
 
+def dotted_card(n):
+    start = f"4{n:014d}"
+    number = next(start + d for d in "0123456789" if personal.passes_luhn(start + d))
+    return ".".join(re.findall("....", number))
+
+
+def test_other_forms_are_found_however_common_they_are_in_the_learned_texts():
+    usual = [f"+1 ({200 + n}) 555-{1000 + n}" for n in range(60)] + [dotted_card(n * 7919).replace(".", "") for n in range(60)]
+    others = [f"({300 + n}) 555-{2000 + n}" for n in range(60)] + [dotted_card(n * 6007 + 1) for n in range(60)]
+    clean = [f"{n}.{n * 7919}" for n in range(60)] + [str(1_700_000_000 + n) for n in range(60)]
+    weights = personal.learned_weights([x for own in zip(usual, others, clean * 2) for x in own])
+    for n, text in enumerate(others):
+        assert personal.find_personal(text, weights) == [("phone" if n < 60 else "card", 0, len(text), False)]
+    assert not any(personal.find_personal(text, weights) for text in clean)
+
+
+def test_rare_kinds_are_learned_from_among_many_other_numbers(spark):
+    rows = [(f"no {n} of {n * 31}",) for n in range(3000)] + [(f"call +1 (603) 555-{1000 + n} now",) for n in range(5)]
+    sample = personal.sampled_stretches(spark.createDataFrame(rows, "text string"), most=80)
+    assert len(sample) <= 80 and sum(x.startswith("+1 (603)") for x in sample) == 5
+
+
 def der(tag, *parts):
     content = b"".join(parts)
     size = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)
