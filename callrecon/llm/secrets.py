@@ -7,6 +7,10 @@ decodes to is built like one: a private key whose nested lengths add up, an
 OpenSSH private key, or a signed token whose header names its algorithm.
 Random-looking text and public keys are left alone.
 
+A key may go on over lines, indented or quoted ones too, and over line breaks
+written out as in JSON strings.  It ends where its own lengths say, whatever
+follows it.
+
 Defined results: a null text is empty and has no spans; very long texts are
 scanned whole, in time proportional to their length; repeated rows are scanned
 alike; an empty table gives an empty result.
@@ -32,8 +36,18 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Runs that can be the start of something structured: a base64 sequence tag, a JSON object or an OpenSSH key.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M|e[yw]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/_-]{15,}(?:=|\r?\n[A-Za-z0-9+/]+)*(?:\.[A-Za-z0-9_-]+){0,2}")
+#: After a run's first sign: nothing encoded stands before it, or it follows a written-out line break or a key's opening line.
+FIRST = r"(?:(?<![A-Za-z0-9+/_-].)|(?<=\\[nrt].)|(?<=-----.))"
+#: Runs that can be the start of a private key: a base64 sequence tag, or an OpenSSH key.
+SEQUENCE_KEY = re.compile("M" + FIRST + "[A-Za-z0-9+/_-]{7}")
+OPENSSH_KEY = re.compile("b3BlbnNzaC1rZXktdjEA[A-Za-z0-9+/_-]{15}")
+#: Runs that can be a signed token: a JSON object and two more parts.
+TOKEN = re.compile("e" + FIRST + "[yw][A-Za-z0-9+/_-]{15,}(?:=|\\r?\\n[A-Za-z0-9+/]+)*(?:\\.[A-Za-z0-9_-]+){0,2}")
+#: Signs in a row, up to a key's closing line; and what lies between two such runs: line breaks, or a slash's escape.
+SIGNS = re.compile(r"(?:[A-Za-z0-9+/_]|-(?!----))+")
+JOINT = re.compile(r"""(?:["'\x20\t]*(?:\\*\r?\n|\\+[nr]|\\+(?=/)))+["'\x20\t]*""")
+PADDING = re.compile("=*")
+OPENSSH = b"openssh-key-v1\0"
 HEX_SEQUENCE = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{30,}")
 INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
 REPLACEMENT = "[secret]"
@@ -46,21 +60,58 @@ def find_secrets(text: str) -> list[Span]:
         found += [("assign", m.start(), m.end(), True) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [("access", m.start(), m.end(), True) for m in ACCESS.finditer(text)]
     found += [("hex", m.start(), m.end(), True) for m in HEX.finditer(text)]
-    for m in ENCODED.finditer(text):
-        if kind := confirmed(m[0]):
-            found.append((kind, m.start(), m.end(), False))
+    end = 0
+    for start in sorted(m.start() for pattern in (SEQUENCE_KEY, OPENSSH_KEY) for m in pattern.finditer(text)):
+        if start >= end and (key_end := private_key_end(text, start)):
+            end = key_end
+            found.append(("private_key", start, end, False))
+    found += [("signed_token", m.start(), m.end(), False) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
     for m in HEX_SEQUENCE.finditer(text):
         if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             found.append(("private_key", m.start(), m.end(), False))
     return in_order(found, KINDS)
 
 
-def confirmed(candidate: str) -> str | None:
-    """The kind of secret that a base64 text decodes to, if any."""
-    if "." in candidate:
-        return "signed_token" if is_signed_token(candidate) else None
-    data = decoded(candidate)
-    return "private_key" if data and (data.startswith(b"openssh-key-v1\0") or is_private_key(data)) else None
+def private_key_end(text: str, start: int) -> int | None:
+    """Where the base64 private key that starts at ``start`` ends; None if there is none."""
+    openssh = text[start] == "b"
+    length = 0
+    if not openssh:
+        first = SIGNS.match(text, start, start + 12)[0]
+        head = decoded(first[: len(first) // 4 * 4]) or b""
+        outer = element(head, 0)
+        if not outer or outer[0] != SEQUENCE or not head.startswith(b"\2\1", outer[1]):
+            return None
+        length = outer[2]
+    # Three bytes are four signs.
+    needed = len(text) - start if openssh else (4 * length + 2) // 3
+    if needed > len(text) - start:
+        return None
+    runs = encoded_runs(text, start, needed)
+    signs = "".join([text[a:b] for a, b in runs])[:needed]
+    data = decoded(signs[: len(signs) - (len(signs) % 4 == 1)]) or b""
+    if openssh:
+        # One that is cut off ends with its signs.
+        needed = min(len(signs), (4 * openssh_length(data) + 2) // 3)
+    elif len(data) < length or not is_private_key(data[:length]):
+        return None
+    for a, b in runs:
+        if needed <= b - a:
+            return PADDING.match(text, a + needed).end()
+        needed -= b - a
+    return None
+
+
+def encoded_runs(text: str, start: int, most: int) -> list[tuple[int, int]]:
+    """Start and end of the runs of base64 signs from ``start`` on, until they hold ``most`` signs or no line follows."""
+    runs, held = [], 0
+    m = SIGNS.match(text, start)
+    while m:
+        runs.append(m.span())
+        held += m.end() - m.start()
+        joint = JOINT.match(text, m.end()) if held < most else None
+        m = joint and SIGNS.match(text, joint.end())
+    return runs
 
 
 def decoded(text: str) -> bytes | None:
@@ -83,25 +134,46 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def element(data: bytes, at: int) -> tuple[int, int, int] | None:
+    """The tag of the element at ``at``, and where its content starts and should end; None if its length cannot be read."""
+    if at + 2 > len(data):
+        return None
+    tag, length, at = data[at], data[at + 1], at + 2
+    if length >= 0x80:
+        size = length & 0x7F
+        if not 1 <= size <= 4 or at + size > len(data):
+            return None
+        length, at = int.from_bytes(data[at : at + size]), at + size
+    return tag, at, at + length
+
+
 def elements(data: bytes) -> list[tuple[int, bytes]] | None:
     """(tag, content) of the elements that fill ``data`` exactly; None if their lengths do not add up."""
     found, at = [], 0
     while at < len(data):
-        if at + 2 > len(data):
+        read = element(data, at)
+        if not read or read[2] > len(data):
             return None
-        tag, length, at = data[at], data[at + 1], at + 2
-        if length >= 0x80:
-            size = length & 0x7F
-            if not 1 <= size <= 4 or at + size > len(data):
-                return None
-            length, at = int.from_bytes(data[at : at + size]), at + size
-        if at + length > len(data):
-            return None
-        found.append((tag, data[at : at + length]))
-        at += length
+        tag, start, at = read
+        found.append((tag, data[start:at]))
     return found
 
 
+def openssh_length(data: bytes) -> int:
+    """The bytes of an OpenSSH key by its own lengths: three names, the number of keys, the public keys and the private part."""
+
+    def number(at: int) -> int:
+        return int.from_bytes(data[at : at + 4])
+
+    at = len(OPENSSH)
+    for _ in range(3):
+        at += 4 + number(at)
+    left, at = number(at) + 1, at + 4
+    while left and at < len(data):
+        left, at = left - 1, at + 4 + number(at)
+    return at
+
+
 def is_private_key(data: bytes) -> bool:
     """One sequence of a small version number and then the key: its numbers, or an algorithm and wrapped octets."""
     outer = elements(data)

@@ -88,9 +88,38 @@ def test_encoded_secrets_are_confirmed_by_their_structure():
     assert added(f"a {private} b") == [("private_key", private)]
     assert added("a " + "\n".join(re.findall(".{1,64}", private)) + "\n-----")[0][0] == "private_key"
     assert added(f"bearer {token}") == [("signed_token", token)]
+    assert added(json.dumps(f"bearer\n{token}")) == [("signed_token", token)]
     assert added(f"{public} {private[:-8]} Mmmmmmmmmmmmmmmmmmmmmmm {part({'no': 'algorithm'})}.a.b") == []
 
 
+def test_private_keys_are_found_whole_in_every_layout():
+    r = random.Random(5)
+
+    def named(x):
+        return len(x).to_bytes(4) + x
+
+    for size in (60, 61, 62):
+        numbers = [der(2, bytes([1, *r.randbytes(size)])) for _ in range(8)]
+        openssh = b"openssh-key-v1\0" + named(b"none") * 2 + named(b"") + (1).to_bytes(4) + named(r.randbytes(51)) + named(r.randbytes(size + 80))
+        for data in (der(0x30, der(2, b"\0"), *numbers), openssh):
+            key = base64.b64encode(data).decode()
+            lines = re.findall(".{1,64}", key)
+            pem = "\n".join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----", ""])
+            layouts = {
+                f"{key}\nPlease keep it": key,
+                "\n".join(lines) + "\nPlease.keep it": "\n".join(lines),
+                "key: |\n  " + pem.replace("\n", "\n  ") + "\nnext: 1": "\n  ".join(lines),
+                json.dumps({"private_key": pem, "id": 1}): "\\n".join(lines),
+                json.dumps({"file": json.dumps({"private_key": pem})}).replace("/", "\\/"): "\\\\n".join(lines).replace("/", "\\/"),
+                pem.replace("\n", "\r\n"): "\r\n".join(lines),
+                pem.replace("\n", ""): key,
+                "Mostlyharmlesswords\n" + key: key,
+            }
+            for text, found in layouts.items():
+                assert [(kind, text[a:b]) for kind, a, b, base in secrets.find_secrets(text) if not base] == [("private_key", found)], text
+                assert secrets.redact(text) == text.replace(found, "[secret]")
+
+
 def test_odd_documents(documents, no_documents):
     found = described(personal.personal_spans(documents), "doc_id", personal.KINDS)
     assert found.count() == documents.count() and {r.spans for r in found.collect()} == {""}
