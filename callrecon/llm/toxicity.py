@@ -11,8 +11,9 @@ The field has weights for a limited vocabulary.  Away from those words every
 word scores alike and far too low to be tagged, so only the words around them
 are run through the field, however long the text.
 
-It learns from at most ``most_labelled`` labelled documents; near-copies among
-them count once.
+It learns from at most ``most_labelled`` labelled documents, however often an id
+is repeated; near-copies among them count once.  Only their different words and
+the surroundings of telling words reach the driver, not their texts.
 
 Defined results: a null or empty text gets the score of a text without toxic
 words; labels that are null or not 0 or 1 are ignored; without labels every
@@ -34,6 +35,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callrecon.sources.lake import reliable_checkpoint
+
 MOST_LABELLED = 4000
 MOST_WORDS = 2000
 #: A word is tagged if chance alone would make it as common among toxic documents less often than this.
@@ -155,11 +158,36 @@ def learned_field(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most_
     """A field from ``labels`` (the key and ``toxic``, 0 or 1) and their documents, a fixed sample of them."""
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col(key).isNotNull()).groupBy(F.col(key).alias("__of")).agg(F.max("toxic").alias("toxic"))
     sample = usable.orderBy(F.xxhash64("__of"), "__of").limit(most_labelled)
-    rows = docs.select(key, "text").join(F.broadcast(sample), F.col(key) == F.col("__of")).select("__of", "toxic", "text").collect()
-    rows.sort(key=lambda r: (r["__of"], r["text"] or ""))
-    texts = [WORD.findall((r["text"] or "").lower()) for r in rows]
-    chosen = different([set(words) for words in texts])
-    return fitted([texts[i] for i in chosen], np.array([rows[i]["toxic"] for i in chosen], float))
+    texts = docs.select(key, F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), F.col(key) == F.col("__of"))
+    texts = reliable_checkpoint(texts.select("__of", "toxic", "text", F.xxhash64("text").alias("__text")).distinct())
+    # One text of each id comes first, so an id with many texts does not take the places of others.
+    firsts = texts.groupBy(F.col("__of").alias("__id")).agg(F.min("__text").alias("__first"))
+    texts = texts.join(F.broadcast(firsts), F.col("__of") == F.col("__id"))
+    texts = texts.orderBy(F.col("__text") != F.col("__first"), F.xxhash64("__of", "__text"), "__of", "__text").limit(most_labelled)
+
+    @F.arrow_udf("array<string>")
+    def different_words(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted(set(WORD.findall(t.as_py().lower()))) for t in texts], pa.list_(pa.string()))
+
+    rows = sorted(texts.select("__of", "__text", "toxic", different_words("text").alias("words")).collect(), key=lambda r: r[:2])
+    own = [set(r["words"]) for r in rows]
+    chosen = different(own)
+    toxic = np.array([rows[i]["toxic"] for i in chosen], float)
+    words = {w: i + 1 for i, w in enumerate(telling_words([own[i] for i in chosen], toxic))}
+
+    @F.arrow_udf("array<int>")
+    def near_codes(texts: pa.Array) -> pa.Array:
+        return pa.array([codes_near_known(t.as_py(), words) for t in texts], pa.list_(pa.int32()))
+
+    codes = {r[:2]: np.array(r["codes"], int) for r in texts.select("__of", "__text", near_codes("text").alias("codes")).collect()}
+    return fitted(words, [codes[rows[i][:2]] for i in chosen], toxic)
+
+
+def codes_near_known(text: str, words: dict[str, int]) -> np.ndarray:
+    """The codes of the words that are run through the field; they form the same stretches as in the whole text."""
+    codes = np.array([words.get(w, 0) for w in WORD.findall(text.lower())], int)
+    places, known = stretches_of(codes)
+    return codes[places[places >= 0]] if len(known) else known
 
 
 def different(texts: list[set[str]], hashes: int = 8) -> list[int]:
@@ -182,13 +210,13 @@ def different(texts: list[set[str]], hashes: int = 8) -> list[int]:
     return kept
 
 
-def telling_words(texts: list[list[str]], toxic: np.ndarray) -> list[str]:
+def telling_words(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
     """Words too common among toxic documents for chance, most telling first."""
     inside, everywhere = Counter(), Counter()
     for words, label in zip(texts, toxic):
-        everywhere.update(own := set(words))
+        everywhere.update(words)
         if label:
-            inside.update(own)
+            inside.update(words)
     share = toxic.mean() if len(toxic) else 0.0
     found = []
     for word, a in inside.items():
@@ -209,10 +237,8 @@ def _chance_of_more(a: int, n: int, share: float) -> float:
     return exp(-excess)
 
 
-def fitted(texts: list[list[str]], toxic: np.ndarray) -> Field:
+def fitted(words: dict[str, int], codes: list[np.ndarray], toxic: np.ndarray) -> Field:
     """Weights by gradient ascent on the likelihood of the tags, then the calibration of document scores."""
-    words = {w: i + 1 for i, w in enumerate(telling_words(texts, toxic))}
-    codes = [np.array([words.get(w, 0) for w in t], int) for t in texts]
     stretches, tags = [], []
     for own, label in zip(codes, toxic):
         for places in stretches_of(own)[0]:

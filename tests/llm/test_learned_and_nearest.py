@@ -37,6 +37,17 @@ def test_toxic_documents_are_found_among_those_held_out(spark):
         assert found == [w for w in r.text.lower().split() if w in ("grobble", "snarkish", "vexling")]
 
 
+def test_a_label_whose_id_is_repeated_teaches_no_more_than_the_bound(spark, monkeypatch):
+    seen, different = [], toxicity.different
+    monkeypatch.setattr(toxicity, "different", lambda texts: seen.append(texts) or different(texts))
+    rows = [(1, "same text")] * 300 + [(2, f"text {'x' * n}") for n in range(300)] + [(3, None)]
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
+    for most, expected in ((50, 50), (1000, 302)):
+        toxicity.learned_field(spark.createDataFrame(rows, "doc_id long, text string"), labels, most_labelled=most)
+        learned = seen.pop()
+        assert len(learned) == expected and {"same", "text"} in learned and set() in learned
+
+
 def test_marginals_match_all_taggings():
     scores, follows = np.array([[0.5, -1.0, 2.0]]), np.array([[0.3, -0.7], [0.2, 1.1]])
     weight, toxic = 0.0, np.zeros(3)
