@@ -44,6 +44,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST, key: str = "
         # One entry per vector length, of which a table has few.
         return F.element_at(F.create_map(*[F.lit(x) for d, r in counts.items() for x in (d, 1 + r[column] // STRIPE_VECTORS)]), F.col("dim"))
 
+    # Exact repeats change no result, but all of them would lie in one tile.
+    rows = rows.distinct()
     own = F.xxhash64("id", "v")
     across = rows.withColumn("row", F.pmod(own, stripes("queries"))).withColumn("column", F.pmod(own, stripes("n")))
     queries = across.where("q").withColumn("column", F.explode(F.sequence(F.lit(0).cast("bigint"), stripes("n") - 1)))

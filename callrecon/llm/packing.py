@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 import zlib
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from unicodedata import is_normalized
@@ -64,7 +65,7 @@ def pack_documents(
     ).first()
     groups = 1 + int(size["n"] + size["bytes"] / (4 * max_tokens)) // GROUP_PIECES
     pieces = tokenized_pieces(docs, tokenizer_file, max_tokens, end_id, key, with_ids)
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64(key, "piece", "ids_crc32"), F.lit(groups)))
+    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64(key, "piece", "ids_crc32", "repeat"), F.lit(groups))).drop("repeat")
 
     def packed(table: pa.Table) -> pa.Table:
         group = table["pack_group"][0].as_py()
@@ -74,14 +75,14 @@ def pack_documents(
         sequence, offset = best_two_fit(table["length"].to_numpy(), max_tokens)
         return table.append_column("sequence_id", pa.array(sequence + (group << 32))).append_column("offset", pa.array(offset))
 
-    out = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    out = T.StructType([*pieces.drop("repeat").schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
     return dealt.groupBy("pack_group").applyInArrow(packed, out)
 
 
 def tokenized_pieces(
     docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, key: str = "doc_id", with_ids: bool = True
 ) -> DataFrame:
-    """The pieces of each (key, text) row, before packing."""
+    """The pieces of each (key, text) row, before packing; ``repeat`` numbers equal pieces of a task, so that a hash can spread them."""
     schema = T.StructType(
         [
             docs.schema[key],
@@ -89,12 +90,14 @@ def tokenized_pieces(
             T.StructField("start", T.LongType()),
             T.StructField("length", T.LongType()),
             T.StructField("ids_crc32", T.LongType()),
+            T.StructField("repeat", T.LongType()),
             *[T.StructField("ids", T.ArrayType(T.IntegerType()))] * with_ids,
         ]
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], "<u4").tobytes()
+        seen: Counter[tuple] = Counter()
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 rows = batch.slice(first, TEXTS_AT_ONCE)
@@ -106,12 +109,17 @@ def tokenized_pieces(
                         piece.append(n)
                         ids.append(whole[at : at + 4 * max_tokens])
                 length = np.array([len(x) // 4 for x in ids], np.int64)
+                keys, crc, repeat = rows.column(0).to_pylist(), [zlib.crc32(x) for x in ids], []
+                for same in zip([keys[i] for i in owner], piece, crc):
+                    repeat.append(seen[same])
+                    seen[same] += 1
                 columns = [
                     rows.column(0).take(pa.array(owner, pa.int64())),
                     pa.array(piece, pa.int32()),
                     pa.array(np.array(piece, np.int64) * max_tokens),
                     pa.array(length),
-                    pa.array([zlib.crc32(x) for x in ids], pa.int64()),
+                    pa.array(crc, pa.int64()),
+                    pa.array(repeat, pa.int64()),
                 ]
                 if with_ids:
                     ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)

@@ -8,7 +8,8 @@ they are, and older versions remain readable.
 Only sizes per slot reach the driver, one row per slot however large the data.
 
 Defined results: a null text is empty; a document's size is its UTF-8 bytes
-plus one; repeated rows share a slot; an empty table gives an empty result.
+plus one; repeated rows are
+spread over the slots; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,17 +26,22 @@ SLOTS = 4096
 MAP_SCHEMA = "virtual_slot int, shard int"
 
 
-def virtual_slot(key: str = "doc_id", text: str = "text", slots: int = SLOTS) -> Column:
-    return F.pmod(F.xxhash64(F.col(key), F.col(text)), F.lit(slots)).cast("int")
+def virtual_slot(document: Column, repeat: Column, slots: int = SLOTS) -> Column:
+    """The slot of a document by the hash of its key and text; each further ``repeat`` of it has a slot of its own."""
+    return F.pmod(F.when(repeat == 0, document).otherwise(F.xxhash64(document, repeat)), F.lit(slots)).cast("int")
 
 
 def sized(docs: DataFrame, key: str = "doc_id", text: str = "text", slots: int = SLOTS) -> DataFrame:
     """The key, ``size``, ``text_crc32`` and ``virtual_slot`` of each document."""
     content = F.coalesce(F.col(text), F.lit(""))
-    return docs.select(
+    rows = docs.select(
         key, (F.octet_length(content) + 1).cast("bigint").alias("size"), F.crc32(content.cast("binary")).alias("text_crc32"),
-        virtual_slot(key, text, slots).alias("virtual_slot"),
+        F.xxhash64(key, text).alias("__document"),
     )
+    # Repeats are counted, not gathered, and numbered from 0.
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__rows"))
+    numbered = counted.withColumn("__repeat", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__rows") - 1)))
+    return numbered.select(key, "size", "text_crc32", virtual_slot(F.col("__document"), F.col("__repeat"), slots).alias("virtual_slot"))
 
 
 def balanced_map(sizes: dict[int, int], shards: int, previous: dict[int, int] | None = None, slots: int = SLOTS) -> dict[int, int]:

@@ -129,6 +129,17 @@ def test_shards_are_even_and_rebalancing_moves_little(documents, spark, tmp_path
         sharding.save_map(spark, str(tmp_path), 1, before)
 
 
+def test_repeats_of_one_row_are_spread(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(7, "the same row")] * 800 + [(n, f"row {n}") for n in range(100, 300)], "doc_id long, text string")
+    shards = Counter()
+    for r in sharding.sharded(docs, 4, str(tmp_path)).collect():
+        shards[r.shard] += r.size
+    assert max(shards.values()) < 1.1 * min(shards.values())
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    groups = Counter(r.sequence_id >> 32 for r in packing.pack_documents(docs, tokenizer_file()).collect())
+    assert sum(groups.values()) == 1000 and max(groups.values()) < 300
+
+
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     if not words:
