@@ -11,12 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callrecon.llm import mixing, neighbours, packing, personal, quality, secrets, sharding, simhash, toxicity
+from callrecon.llm import bytepairs, mixing, neighbours, packing, personal, quality, secrets, sharding, simhash, toxicity, vectorcodes
 from callrecon.llm.spans import described
-from callrecon.sources.lake import run_folder
+from callrecon.sources.lake import reliable_checkpoint, run_folder
 from callrecon.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 SHARDS = 16
 QUERY_EVERY = 50
 
@@ -25,9 +26,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The word-level tokenizer in ``folder``, or in the folder that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(folder: str | None = None, name: str = TOKENIZER) -> str:
+    """The word-level tokenizer, or another file, in ``folder`` or in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +85,24 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and the least doc_id of its group of near-copies."""
     groups = simhash.near_duplicate_groups(table(spark, folder, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the bytes that they decode to."""
+    ranks = tokenizer_file(name=BYTE_RANKS)
+    ids = table(spark, folder, "documents").select("doc_id", bytepairs.encode(F.col("text"), ranks).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bytepairs.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code, what is lost by it, and the loss over all embeddings of its label."""
+    vectors = vectorcodes.usable(table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    books = vectorcodes.learned_codebooks(vectors)
+    codes = reliable_checkpoint(vectorcodes.coded(vectors, books))
+    out = vectorcodes.summed_over(codes, "error", "label", "label_error")
+    return out.select("vec_id", "code", "error", "label_error", vectorcodes.book_digest(books).alias("codebooks_sha256"))
