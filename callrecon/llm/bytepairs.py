@@ -19,11 +19,12 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,13 +33,18 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Stretches whose ids a Python worker remembers before it starts afresh.
 CACHED_STRETCHES = 600_000
 LONGEST_CACHED_STRETCH = 48
-TEXTS_AT_ONCE = 256
-STRETCHES_AT_ONCE = 2000
+TEXTS_AT_ONCE = 1024
+STRETCHES_AT_ONCE = 200
 
 #: White space and what follows it.  Python counts the four separators \x1c to \x1f as white space, the split pattern does not.
 STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: Stretches that mean the same after a line feed.
 SIMPLE = re.compile(r"[ \n]?[\S\x1c-\x1f]+")
+CUT = "\0"
+LETTERS = r"0-9A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{2af}"
+OTHER_SPACE = r"\t\r\f\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+#: Texts that may not be cut before every blank and around every point and comma before it (in the syntax of Arrow's functions).
+UNEVEN = rf"\x00|[{OTHER_SPACE}]|[ \n][ \n]|[ \n]\z|(?:\A|[^{LETTERS}])[.,](?:[ \n]|\z)"
 
 
 def encode(text: Column, ranks_file: str, pattern: str = PATTERN) -> Column:
@@ -50,7 +56,8 @@ def encode(text: Column, ranks_file: str, pattern: str = PATTERN) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        return _lists([i for i in encoded_texts(ranks_file, pattern, texts)])
+        parts = [encoded(ranks_file, pattern, texts[i : i + TEXTS_AT_ONCE]) for i in range(0, len(texts), TEXTS_AT_ONCE)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return ids(text)
 
@@ -74,11 +81,19 @@ def decode(ids: Column, ranks_file: str) -> Column:
     @F.arrow_udf("binary")
     def joined(tokens: pa.Array) -> pa.Array:
         table = _vocabulary(ranks_file)
-        return pa.array([b"".join(map(table.__getitem__, row.values.to_numpy().tolist())) if row.is_valid else b"" for row in tokens], pa.binary())
+        starts, data = np.cumsum([0, *map(len, table)]), np.frombuffer(b"".join(table), np.uint8)
+        return pa.array([_bytes(row.values.to_numpy(), starts, data) if row.is_valid else b"" for row in tokens], pa.binary())
 
     return joined(ids)
 
 
+def _bytes(ids: np.ndarray, starts: np.ndarray, data: np.ndarray) -> bytes:
+    """The stretches of ``data`` that the ids name, one after another."""
+    sizes = starts[ids + 1] - starts[ids]
+    before = np.cumsum(sizes) - sizes
+    return data[np.repeat(starts[ids] - before, sizes) + np.arange(sizes.sum())].tobytes()
+
+
 def token_offsets(text: str, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end characters of consecutive tokens of so many bytes."""
     raw = np.frombuffer(text.encode(), np.uint8)
@@ -87,21 +102,43 @@ def token_offsets(text: str, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return character[ends - sizes] - 1, character[ends - 1]
 
 
-def encoded_texts(ranks_file: str, pattern: str, texts: pa.Array) -> Iterator[np.ndarray]:
+def encoded(ranks_file: str, pattern: str, texts: pa.Array) -> pa.Array:
+    """The ids of each text, as lists."""
     tokenizer, sizes, known = _tokenizer(ranks_file, pattern)
-    for first in range(0, len(texts), TEXTS_AT_ONCE):
-        if len(known) > CACHED_STRETCHES:
-            known.clear()
-        stretches = [STRETCH.findall(t or "") for t in texts[first : first + TEXTS_AT_ONCE].to_pylist()]
-        passing: dict[str, bytes] = {}
-        for stretch, ids in _encoded(tokenizer, sizes, set().union(*stretches).difference(known)):
-            (known if len(stretch) <= LONGEST_CACHED_STRETCH else passing)[stretch] = ids
-        for own in stretches:
-            ids = [known[s] if s in known else passing[s] for s in own] if passing else map(known.__getitem__, own)
-            yield np.frombuffer(b"".join(ids), "<i4")
-
-
-def _encoded(tokenizer, sizes: np.ndarray, stretches: set[str]) -> Iterator[tuple[str, bytes]]:
+    if len(known) > CACHED_STRETCHES:
+        known.clear()
+    stretches = cut(texts.fill_null(""))
+    each = stretches.values.dictionary_encode()
+    distinct = each.dictionary.to_pylist()
+    passing: dict[str, bytes] = {"": b""}
+    for stretch, ids in _encoded(tokenizer, sizes, [s for s in distinct if s and s not in known]):
+        (known if len(stretch) <= LONGEST_CACHED_STRETCH else passing)[stretch] = ids
+    found = [known[s] if s in known else passing[s] for s in distinct]
+    lengths = np.array([len(ids) // 4 for ids in found], np.int64)
+    ids = pa.ListArray.from_arrays(_ends(lengths), np.frombuffer(b"".join(found), "<i4")).take(each.indices)
+    # The ids of a text are those from its first stretch to its last.
+    return pa.ListArray.from_arrays(ids.offsets.take(stretches.offsets), ids.values)
+
+
+def cut(texts: pa.Array) -> pa.Array:
+    """Each text as a list of stretches that are encoded independently; some may be empty."""
+    uneven = pc.match_substring_regex(texts, UNEVEN)
+    marked = pc.if_else(uneven, "", texts)
+    for mark in ("\n", " "):
+        marked = pc.replace_substring(marked, mark, CUT + mark)
+    marked = pc.binary_join_element_wise(marked, "", CUT)
+    for mark in (".", ","):
+        marked = pc.replace_substring(marked, mark + CUT, CUT + mark + CUT)
+    even = pc.split_pattern(marked, CUT)
+    if not pc.any(uneven).as_py():
+        return even
+    others = pa.array([STRETCH.findall(t) for t in texts.filter(uneven).to_pylist()], even.type)
+    order = np.arange(len(texts))
+    order[uneven.to_numpy(zero_copy_only=False)] = len(texts) + np.arange(len(others))
+    return pa.concat_arrays([even, others]).take(pa.array(order))
+
+
+def _encoded(tokenizer, sizes: np.ndarray, stretches: list[str]) -> Iterator[tuple[str, bytes]]:
     """Each stretch with its ids as 32-bit integers.
 
     One call for many costs far less than a call for each.  A line feed keeps
@@ -110,13 +147,13 @@ def _encoded(tokenizer, sizes: np.ndarray, stretches: set[str]) -> Iterator[tupl
     simple = [s for s in stretches if len(s) <= LONGEST_CACHED_STRETCH and SIMPLE.fullmatch(s)]
     for first in range(0, len(simple), STRETCHES_AT_ONCE):
         part = simple[first : first + STRETCHES_AT_ONCE]
-        ids = np.array(tokenizer.encode("\n".join(part), add_special_tokens=False).ids, "<i4")
+        ids = np.array(tokenizer.encode_batch_fast(["\n".join(part)], add_special_tokens=False)[0].ids, "<i4")
         ends = np.cumsum([len(s.encode()) + 1 for s in part]) - 1
         last = np.searchsorted(np.cumsum(sizes[ids]), ends) + 1
         whole = ids.tobytes()
         yield from zip(part, [whole[4 * a : 4 * b] for a, b in zip([0, *(last + 1).tolist()], last.tolist())])
-    for stretch in stretches.difference(simple):
-        yield stretch, np.array(tokenizer.encode(stretch, add_special_tokens=False).ids, "<i4").tobytes()
+    for stretch in set(stretches).difference(simple):
+        yield stretch, np.array(tokenizer.encode_batch_fast([stretch], add_special_tokens=False)[0].ids, "<i4").tobytes()
 
 
 def byte_characters() -> dict[int, str]:
@@ -159,9 +196,6 @@ def _vocabulary(ranks_file: str) -> list[bytes]:
     return [(tokenizer.id_to_token(i) or "").translate(back).encode("latin-1") for i in range(len(sizes))]
 
 
-def _ends(lengths: list[int]) -> pa.Array:
+def _ends(lengths: Sequence[int]) -> pa.Array:
     return pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
 
-
-def _lists(rows: list[np.ndarray]) -> pa.Array:
-    return pa.ListArray.from_arrays(_ends([len(r) for r in rows]), np.concatenate([np.zeros(0, np.int32), *rows]))
