@@ -3,7 +3,7 @@
 Accepted shapes: ISO 'yyyy-MM-dd', optionally followed by a time (' ' or
 'T', optional seconds and fraction) and an optional UTC offset; and the
 declared layouts such as 'M/d/yyyy' (month first, one- or two-digit month and
-day).  The written wall-clock value is kept: an offset never shifts the date.
+day), optionally followed by a time such as '14:05', '14:05:30' or '2:05 PM'.  The written wall-clock value is kept: an offset never shifts the date.
 Impossible dates, other shapes, '' and NULL give NULL.
 """
 
@@ -21,7 +21,7 @@ _ISO = (
     r"(?:[ T]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?))?"
     r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\z"
 )
-_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?(?: ([AP]M))?)?\z"
 
 
 def _iso(t: Column) -> Column:
@@ -32,11 +32,19 @@ def _iso(t: Column) -> Column:
 
 
 def _mdy(t: Column) -> Column:
-    month = F.lpad(F.regexp_extract(t, _MDY, 1), 2, "0")
-    day = F.lpad(F.regexp_extract(t, _MDY, 2), 2, "0")
-    year = F.regexp_extract(t, _MDY, 3)
-    iso_day = F.concat_ws("-", year, month, day)
-    return F.when(t.rlike(_MDY), iso_day.try_cast("timestamp_ntz"))
+    def part(i: int) -> Column:
+        return F.regexp_extract(t, _MDY, i)
+
+    def two(c: Column) -> Column:
+        return F.lpad(c, 2, "0")
+
+    day = F.concat_ws("-", part(3), two(part(1)), two(part(2)))
+    hour, half = part(4).try_cast("int"), part(7)
+    # Hours before and after noon count from 12, 1, 2 to 11.
+    in_day = F.when(half == "", hour).when(hour.between(1, 12), hour % 12 + F.when(half == "PM", 12).otherwise(0))
+    second = F.when(part(6) == "", "00").otherwise(part(6))
+    moment = F.concat(day, F.lit(" "), two(in_day.cast("string")), F.lit(":"), part(5), F.lit(":"), second)
+    return F.when(t.rlike(_MDY), F.when(part(4) == "", day).otherwise(moment).try_cast("timestamp_ntz"))
 
 
 _LAYOUTS = {"M/d/yyyy": _mdy}

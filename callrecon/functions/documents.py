@@ -13,9 +13,12 @@ stay visible: the number 0 and the text "0" are told apart.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from callrecon.functions.numbers import plain_decimal
 from callrecon.functions.text import _col
 
 # A complete string literal in either quote style (possessive, so a long
@@ -25,13 +28,18 @@ _STRING = r"""(?s)"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 # Backslash escapes preceded by an even number of backslashes.
 _EVEN = r"(?<!\\)((?:\\\\)*+)"
 
-# JSON reader options: single-quoted strings, Python's \' escape and raw
-# control characters inside strings are accepted.
-_READER_OPTIONS = {
-    "allowSingleQuotes": "true",
-    "allowBackslashEscapingAnyCharacter": "true",
-    "allowUnquotedControlChars": "true",
-}
+# JSON reader options: single-quoted strings are accepted, NaN is not, and strings may be as long as a row holds.
+_READER_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+# What the reports read of a document; reading it by name keeps the last value of a repeated key.
+_CHECKLIST = "struct<verification: array<struct<name: variant, verified: variant, update_to: variant>>>"
+
+# Python's own escapes as JSON writes them; a backslash before any other sign stands for itself.
+_PYTHON_ESCAPES = (
+    (r"\\x([0-9A-Fa-f]{2})", r"$1\\u00$2"),
+    (r"\\'", r"$1\\u0027"),
+    (r"\\([^\"\\/bfnrtux'])", r"$1\\\\$2"),
+)
 
 # Python's bare words and their JSON spelling.
 _PYTHON_WORDS = (("True", "true"), ("False", "false"), ("None", "null"))
@@ -49,36 +57,64 @@ def _bare_word(word: str) -> str:
     return r"(?s)\G((?:" + _STRING[4:] + r"|[^\"'\w]++|(?!" + sought + r")\w++)*+)" + sought
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def python_literal_as_json(c: Column | str) -> Column:
     """Rewrite Python-only syntax so the lenient JSON reader accepts it.
 
-    \\xNN escapes become \\u00NN, and the bare words True, False and None
-    outside strings become true, false and null.  Text inside strings is
+    \\xNN escapes become \\u00NN, a backslash that starts no escape is doubled,
+    and the bare words True, False and None outside strings become true, false
+    and null.  Text inside strings is
     never altered, and valid JSON passes through unchanged.
     """
-    c = _col(c)
-    out = F.when(
-        F.instr(c, "\\x") > 0, F.regexp_replace(c, _EVEN + r"\\x([0-9A-Fa-f]{2})", "$1\\\\u00$2")
-    ).otherwise(c)
+
+    def with_json_escapes(text: Column) -> Column:
+        escaped = text
+        for escape, instead in _PYTHON_ESCAPES:
+            escaped = F.regexp_replace(escaped, _EVEN + escape, instead)
+        return F.when(F.instr(text, "\\") > 0, escaped).otherwise(text)
+
+    def with_json_word(word: str, json_word: str) -> Callable[[Column], Column]:
+        return lambda t: F.when(F.instr(t, word) > 0, F.regexp_replace(t, _bare_word(word), "$1" + json_word)).otherwise(t)
+
+    out = _once(_col(c), with_json_escapes)
     for word, json_word in _PYTHON_WORDS:
-        out = F.when(F.instr(out, word) > 0, F.regexp_replace(out, _bare_word(word), "$1" + json_word)).otherwise(out)
+        out = _once(out, with_json_word(word, json_word))
     return out
 
 
 def parse_document(c: Column | str) -> Column:
     """VARIANT of a JSON or Python-literal document; NULL when unreadable.
 
+    A repeated key keeps its last value.  The VARIANT reader refuses such
+    documents, so they are read a second time, by the names that a checklist
+    has, and hold those alone.
+    """
+
+    def read(text: Column) -> Column:
+        again = F.when(_complete(text, "string").isNotNull(), F.to_json(F.from_json(text, _CHECKLIST, _READER_OPTIONS)))
+        return F.coalesce(_complete(text, "variant"), F.try_parse_json(again))
+
+    return _once(python_literal_as_json(c), read)
+
+
+def _complete(text: Column, kind: str) -> Column:
+    """The value of a JSON text that holds nothing else, NULL otherwise.
+
     The reader stops after the first value and ignores what follows, so the
     text is parsed as the first element of an array that ends with the text's
     own hash.  Trailing text, even a closing bracket, keeps the hash from its
-    place and makes the whole document unreadable, as it should.
+    place.
     """
-    text = python_literal_as_json(c)
-    seal = F.md5(_col(c).cast("binary"))
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<variant>", _READER_OPTIONS)
+    seal = F.md5(text.cast("binary"))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), f"array<{kind}>", _READER_OPTIONS)
     # Written so the parse is referenced once: a CASE WHEN would evaluate it
     # again in its branch.
-    single = F.filter(F.array(wrapped), lambda a: (F.size(a) == 2) & (F.try_variant_get(a[1], "$", "string") == seal))
+    last = (lambda a: F.try_variant_get(a[1], "$", "string")) if kind == "variant" else (lambda a: a[1])
+    single = F.filter(F.array(wrapped), lambda a: (F.size(a) == 2) & (last(a) == seal))
     return F.get(F.get(single, 0), 0)
 
 
@@ -120,7 +156,8 @@ def as_boolean(d: Column) -> Column:
     return F.when(d["kind"] == "BOOLEAN", d["json"] == "true")
 
 
-_ONE_STRING_LIST = r'^\["(?:[^"\\]|\\.)*"\]\z'
+def _is_one_string(d: Column) -> Column:
+    return (d["kind"] == "ARRAY<STRING>") & F.try_variant_get(d["v"], "$[1]", "variant").isNull()
 
 
 def python_text(d: Column) -> Column:
@@ -133,8 +170,8 @@ def python_text(d: Column) -> Column:
     return (
         F.when(kind == "STRING", F.variant_get(d["v"], "$", "string"))
         .when(kind == "BOOLEAN", F.when(d["json"] == "true", "True").otherwise("False"))
-        .when(_is_number(kind), F.variant_get(d["v"], "$", "string"))
-        .when(kind.startswith("ARRAY") & d["json"].rlike(_ONE_STRING_LIST), F.variant_get(d["v"], "$[0]", "string"))
+        .when(_is_number(kind), plain_decimal(F.variant_get(d["v"], "$", "string")))
+        .when(_is_one_string(d), F.variant_get(d["v"], "$[0]", "string"))
         .when(kind != "VOID", d["json"])
     )
 

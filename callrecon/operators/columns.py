@@ -32,24 +32,6 @@ def project(df: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> DataFr
     return df.select(*columns)
 
 
-def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Drop columns; unlike ``DataFrame.drop`` a missing one is an error."""
-    columns = list(columns)
-    require_columns(df, columns)
-    return df.drop(*columns)
-
-
-def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns; a missing source column is an error."""
-    require_columns(df, mapping.keys())
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def tag_source(df: DataFrame, label: str, column: str = "source_callsheet") -> DataFrame:
-    """Add a constant provenance column."""
-    return df.withColumn(column, F.lit(label))
-
-
 def resolve_key(df: DataFrame, candidates: Sequence[str], alias: str) -> DataFrame:
     """Rename the first candidate column present to ``alias``."""
     for c in candidates:
@@ -67,19 +49,8 @@ def normalize_names(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def map_string_columns(df: DataFrame, fn, skip: Iterable[str] = ()) -> DataFrame:
-    """Apply a Column -> Column rule to every string column in one projection."""
-    skip = set(skip)
-    return df.select(
-        [
-            fn(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) and f.name not in skip else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
-
-
 def map_string_columns_sql(df: DataFrame, sql_of, skip: Iterable[str] = ()) -> DataFrame:
-    """Like :func:`map_string_columns` with the rule given as SQL text per column name."""
+    """Apply a rule, given as SQL text per column name, to every string column in one projection."""
     skip = set(skip)
     exprs = [
         sql_of(f.name) if isinstance(f.dataType, T.StringType) and f.name not in skip else "`" + f.name.replace("`", "``") + "`"
@@ -117,12 +88,13 @@ def to_text(df: DataFrame) -> DataFrame:
     return df.select([text_value(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
 
 
-def spread(df: DataFrame, by: str = "id") -> DataFrame:
-    """Deal rows evenly over tasks by a hash of ``by``, for work that costs much per row.
+def in_enough_tasks(df: DataFrame) -> DataFrame:
+    """Rows of a small table dealt to every core, for work that costs much per row.
 
-    Files may hold all their rows in a few large row groups, each read by one task.
+    A table that is read in at least as many parts as there are cores stays as it is.
     """
-    return df.repartition(by)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
 def stamp(df: DataFrame, run_date=None, column: str = "process_date") -> DataFrame:

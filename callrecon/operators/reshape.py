@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from callrecon.functions import documents as D
 from callrecon.functions.text import column_name
+from callrecon.operators.columns import in_enough_tasks
+from callrecon.sources.lake import reliable_checkpoint
 
 
 class DuplicateEntryError(ValueError):
@@ -135,47 +137,44 @@ def usable_items(df: DataFrame, column: str, out: str = ITEMS) -> DataFrame:
     return staged.withColumn(out, F.when(usable(F.col(out)), F.col(out)))
 
 
-def discover_checklist_names(
-    df: DataFrame,
-    column: str,
-    required: Sequence[str] = (),
-    preferred: Sequence[str] = (),
-) -> list[str]:
-    """Item names found in usable documents, ordered for reporting.
+def stored_items(df: DataFrame, column: str, key: str = "id") -> DataFrame:
+    """``key`` and the items of each usable document, parsed once and stored.
+
+    Names, columns and rates are all read from it, so no later step parses again
+    or carries the documents along.
+    """
+    needed = F.transform(F.col(ITEMS), lambda x: F.struct(*[x[c].alias(c) for c in ("name", "verified_status", "updated_to")]))
+    return reliable_checkpoint(usable_items(in_enough_tasks(df.select(key, column)), column).select(key, needed.alias(ITEMS)))
+
+
+def checklist_names(items: DataFrame, required: Sequence[str] = (), preferred: Sequence[str] = ()) -> list[str]:
+    """Item names found in ``stored_items``, ordered for reporting.
 
     ``required`` names always come first; ``preferred`` names follow when
     found, then any other found names in sorted order.
     """
-    staged = usable_items(df.select(column), column)
-    # The outer explode carries no inferred non-empty filter, which the
-    # optimizer would otherwise push below the parse and evaluate twice.
-    found_df = staged.select(F.explode_outer(F.col(ITEMS)["name"]).alias("n")).filter(F.col("n").isNotNull())
-    found = {n for n in collect_names(found_df) if n is not None}
+    found = {n for n in collect_names(items.select(F.explode(F.col(ITEMS)["name"]))) if n is not None}
     ordered = list(required)
     ordered += [n for n in preferred if n in found and n not in ordered]
     ordered += sorted(n for n in found if n not in ordered)
     return ordered
 
 
-def flatten_checklist(df: DataFrame, column: str, names: Sequence[str], drop: bool = True) -> DataFrame:
-    """Two text columns per checklist item name; the document column is dropped.
+def checklist_values(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Two text columns per checklist item name in place of the items.
 
     ``checklist_<name>_verified_status`` reads 'True', 'False' or NULL;
     ``checklist_<name>_updated_to`` is the correction text, NULL for falsy
     values (null, '', 0, false, [], {}) and for the text 'blank', and a
-    one-string list gives that string.  Values exist only when the document
-    parses, ``verification`` is a list and every item has name, verified and
-    update_to.  Column names clashing after cleaning are an error.
+    one-string list gives that string.  Column names clashing after cleaning are
+    an error.
     """
-    out_names = []
-    for n in names:
-        out_names += [checklist_column(n, "verified_status"), checklist_column(n, "updated_to")]
-    clashes = sorted({c for c in out_names if out_names.count(c) > 1 or c in df.columns})
+    keep = [c for c in df.columns if c != ITEMS]
+    out_names = [checklist_column(n, part) for n in names for part in ("verified_status", "updated_to")]
+    clashes = sorted({c for c in out_names if out_names.count(c) > 1 or c in keep})
     if clashes:
         raise ValueError(f"checklist column names clash: {clashes}")
-    staged = usable_items(df, column)
-    keep = [c for c in df.columns if not (drop and c == column)]
-    picked = staged.select(*keep, *[last_item(F.col(ITEMS), n).alias(f"__it{i}") for i, n in enumerate(names)])
+    picked = df.select(*keep, *[last_item(F.col(ITEMS), n).alias(f"__it{i}") for i, n in enumerate(names)])
     cols = []
     for i, n in enumerate(names):
         cols.append(F.col(f"__it{i}")["verified_status"].alias(checklist_column(n, "verified_status")))
@@ -183,6 +182,16 @@ def flatten_checklist(df: DataFrame, column: str, names: Sequence[str], drop: bo
     return picked.select(*keep, *cols)
 
 
+def flatten_checklist(df: DataFrame, column: str, names: Sequence[str], drop: bool = True) -> DataFrame:
+    """``checklist_values`` of the documents in ``column``, which is dropped.
+
+    Values exist only when the document parses, ``verification`` is a list and
+    every item has name, verified and update_to.
+    """
+    staged = usable_items(df, column)
+    return checklist_values(staged.drop(column) if drop else staged, names)
+
+
 def checklist_rows(df: DataFrame, column: str, key: str = "id") -> DataFrame:
     """One row per element of each readable document's verification list.
 

@@ -16,32 +16,28 @@ from pyspark.sql import functions as F
 
 from callrecon.config import REPORTING, RunConfig
 from callrecon.functions.text import clean_answer_sql, standard_country, strip_leading_plus
-from callrecon.operators.columns import map_string_columns_sql, spread
+from callrecon.operators.columns import map_string_columns_sql
 from callrecon.operators.keys import fill_from_lookup, latest_per_key
-from callrecon.operators.reshape import discover_checklist_names, flatten_checklist
-from callrecon.plans.calls import latest_call_report, sales_verification_rows
+from callrecon.operators.reshape import checklist_names, checklist_values, stored_items
+from callrecon.plans.calls import latest_call_report, sales_verification_rows, sales_verifications
 from callrecon.plans.surveys import answer_columns, survey_answers_wide
 from callrecon.sources.tables import Sources
 
 
 @dataclass(frozen=True)
 class DetailShape:
-    """The data-dependent columns of a detail table."""
+    """The data-dependent columns of a detail table, and the stored checklist items that they come from."""
 
     answer_columns: list
     checklist_names: list
+    checklist_items: DataFrame
 
 
 def detail_shape(sources: Sources, cfg: RunConfig = REPORTING) -> DetailShape:
-    """Discover the question columns and checklist item names (two small jobs)."""
-    svr = spread(sales_verification_rows(sources.verifications, cfg).select("id", "metadata"))
-    names = discover_checklist_names(
-        svr,
-        "metadata",
-        required=cfg.required_checklist_items,
-        preferred=cfg.known_optional_checklist_items,
-    )
-    return DetailShape(answer_columns(sources.questions, cfg), names)
+    """Parse and store the checklists, and find their item names and the question columns."""
+    items = stored_items(sales_verifications(sources.verifications, cfg), "metadata")
+    names = checklist_names(items, cfg.required_checklist_items, cfg.known_optional_checklist_items)
+    return DetailShape(answer_columns(sources.questions, cfg), names, items)
 
 
 def verification_detail(sources: Sources, cfg: RunConfig = REPORTING, shape: DetailShape | None = None) -> DataFrame:
@@ -54,10 +50,8 @@ def verification_detail(sources: Sources, cfg: RunConfig = REPORTING, shape: Det
     and ``checklist_<item>_updated_to`` per checklist item.  ``id`` is the
     call id on call rows and the verification id on verification rows.
 
-    The recency choice runs before the costly steps (answer join, document
-    parsing): none of those steps changes the phone, timestamp or tie-break
-    columns, and the checklist names are discovered over all rows first, so
-    the columns are the same as if every row had been processed.
+    The checklist documents take no part in the joins: they are parsed where they
+    are read, and the winning rows look their items up by verification id.
     Ties on updated_at go to call rows, then the higher id, then the
     higher verification id.
     """
@@ -72,14 +66,17 @@ def verification_detail(sources: Sources, cfg: RunConfig = REPORTING, shape: Det
         F.desc("id"),
         F.desc(F.coalesce(F.col("verification_id"), F.col("id"))),
     ]
-    latest = latest_per_key(rows, "phone", order).drop("verification_id")
+    latest = latest_per_key(rows.drop("metadata"), "phone", order)
+    items = shape.checklist_items.withColumnRenamed("id", "__verification")
+    of_row = F.coalesce(F.col("verification_id"), F.col("id")) == F.col("__verification")
+    latest = latest.join(items, of_row, "left").drop("__verification", "verification_id")
     answers = survey_answers_wide(sources.contacts, sources.questions, sources.responses, cfg, shape.answer_columns)
     answer_names = [c for c in answers.columns if c != "phone"]
     clash = sorted(set(answer_names) & set(latest.columns))
     if clash:
         raise ValueError(f"answer columns clash with detail columns: {clash}")
     joined = latest.join(answers, "phone", "left")
-    flat = flatten_checklist(joined, "metadata", shape.checklist_names)
+    flat = checklist_values(joined, shape.checklist_names)
     cleaned = map_string_columns_sql(flat, clean_answer_sql, skip=("phone", "source_callsheet"))
     cleaned = cleaned.withColumn("country", standard_country("country", cfg.country_recodes, cfg.country_vocabulary))
     registrations = sources.registrations.select("id", "team_leader")

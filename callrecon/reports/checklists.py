@@ -8,28 +8,27 @@ from pyspark.sql import functions as F
 from callrecon.config import REPORTING
 from callrecon.functions import documents as D
 from callrecon.functions.text import digits_only
-from callrecon.operators.columns import spread
+from callrecon.operators.columns import in_enough_tasks
 from callrecon.operators.graph import connected_components
 from callrecon.operators.reshape import (
     ITEMS,
     checklist_column,
+    checklist_names,
     checklist_rows,
-    discover_checklist_names,
+    checklist_values,
     distinct_items,
     flatten_checklist,
+    stored_items,
     usable,
     usable_items,
     with_checklist_items,
 )
-from callrecon.plans import calls as plan
 from callrecon.sources.lake import reliable_checkpoint, run_folder
 from callrecon.sources.tables import read_table
 
 
 def _verifications(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """Verification rows (only ``columns``), spread over the cores for parsing."""
-    v = read_table(spark, folder, "sales_verification")
-    return spread(v.select(*columns) if columns else v)
+    return in_enough_tasks(read_table(spark, folder, "sales_verification").select(*columns))
 
 
 def metadata_document_parsing(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,19 +44,11 @@ def metadata_document_parsing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _flattened(df: DataFrame) -> DataFrame:
-    names = discover_checklist_names(
-        df,
-        "metadata",
-        required=REPORTING.required_checklist_items,
-        preferred=REPORTING.known_optional_checklist_items,
-    )
-    return flatten_checklist(df.select("id", "metadata"), "metadata", names)
-
-
 def checklist_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Two text columns per checklist item name for every verification row."""
-    return _flattened(_verifications(spark, folder, "id", "metadata"))
+    items = stored_items(_verifications(spark, folder, "id", "metadata"), "metadata")
+    names = checklist_names(items, REPORTING.required_checklist_items, REPORTING.known_optional_checklist_items)
+    return checklist_values(items, names)
 
 
 def checklist_item_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +98,7 @@ def metadata_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def phone_links(rows: DataFrame, names) -> tuple[DataFrame, DataFrame]:
-    """Phone nodes and links from verification rows and their checklist corrections.
+    """Phone nodes and links from rows with a cleaned ``main_contact`` and their checklist corrections.
 
     The per-row phones are materialized once, so the documents are parsed a
     single time for both the nodes and the links.
@@ -129,8 +120,6 @@ def phone_links(rows: DataFrame, names) -> tuple[DataFrame, DataFrame]:
 
 def phone_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Phones grouped into customers through checklist phone corrections and alternative numbers."""
-    rows = plan.sales_verification_rows(read_table(spark, folder, "sales_verification"), REPORTING)
-    rows = spread(rows.select("id", "main_contact", "metadata"))
-    names = list(REPORTING.required_checklist_items)
-    nodes, links = phone_links(rows, names)
+    rows = _verifications(spark, folder, "id", "main_contact", "metadata").withColumn("main_contact", digits_only("main_contact"))
+    nodes, links = phone_links(rows, REPORTING.required_checklist_items)
     return connected_components(nodes, links, "phone", "src", "dst")

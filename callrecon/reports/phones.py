@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callrecon.functions.text import digits_only, phone_shape
+from callrecon.operators.order import running_within
 from callrecon.sources.tables import read_table
 
 # Source table -> its phone column.
@@ -50,3 +51,45 @@ def cross_source_phone_presence(spark: SparkSession, folder: str) -> DataFrame:
     }
     per_phone = p.groupBy("phone").agg(*[F.bool_or(F.col("source_table") == t).alias(n) for n, t in flags.items()])
     return per_phone.groupBy(*flags).agg(F.count(F.lit(1)).alias("phones"))
+
+
+def phone_events(spark: SparkSession, folder: str) -> DataFrame:
+    """(phone, event_at, source_table, source_id) of every record that belongs to a phone."""
+
+    def events(table: str, rows: DataFrame, phone: str) -> DataFrame:
+        return rows.select(
+            digits_only(phone).alias("phone"), F.col("created_at").alias("event_at"), F.lit(table).alias("source_table"), F.col("id").alias("source_id")
+        )
+
+    contacts = read_table(spark, folder, "contacts")
+    answers = read_table(spark, folder, "survey_responses").select("id", "contact_id", "created_at")
+    answers = answers.join(contacts.select(F.col("id").alias("contact_id"), F.col("phone").alias("of_contact")), "contact_id")
+    calls = read_table(spark, folder, "calls_report_accumulated").dropDuplicates(["id"])
+    all_events = [
+        events("registrations_surveys", read_table(spark, folder, "registrations_surveys"), "main_contact"),
+        events("contacts", contacts, "phone"),
+        events("calls_report_accumulated", calls, "phone"),
+        events("sales_verification", read_table(spark, folder, "sales_verification"), "main_contact"),
+        events("survey_responses", answers, "of_contact"),
+    ]
+    return reduce(DataFrame.unionByName, all_events).where(F.col("phone") != "")
+
+
+def customer_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything known about a phone in order of time, with the days between events."""
+    events = phone_events(spark, folder).withColumn("one", F.lit(1))
+    placed = running_within(events, "phone", ["event_at", "source_table", "source_id"], total="one", last="event_at")
+    gap = F.col("event_at") - F.col("last_before")
+
+    def part(unit: str) -> Column:
+        return F.extract(F.lit(unit), gap)
+
+    micros = (((part("DAY") * 24 + part("HOUR")) * 60 + part("MINUTE")) * 60 + part("SECOND")) * 1_000_000
+    return placed.select(
+        "phone",
+        (F.col("total_before") + 1).cast("bigint").alias("position"),
+        "event_at",
+        "source_table",
+        "source_id",
+        (micros.cast("double") / 86_400_000_000).alias("days_since_previous"),
+    )

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callrecon.config import REPORTING
+from callrecon.operators.profile import column_profile
 from callrecon.plans import run as run_plan
 from callrecon.sources.lake import run_folder
+from callrecon.sources.schemas import SOURCES
 from callrecon.sources.snapshot import snapshot_tables
 from callrecon.sources.tables import read_table
 from callrecon.streaming.calls import run_calls_dedup, run_latest_call_report, stream_folders
@@ -56,3 +60,9 @@ def survey_answers_wide_stream(spark: SparkSession, folder: str) -> DataFrame:
     out, chk = stream_folders(run_folder(spark, "survey_answers_wide_stream", key=folder))
     return run_survey_answers_wide(spark, folder, out, chk, REPORTING)
 
+
+def source_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps and distinct values of every column of the source tables; a missing column stops the run."""
+    tables = {name: read_table(spark, folder, name) for name in SOURCES}
+    profiles = [column_profile(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, profiles)

@@ -9,6 +9,7 @@ from callrecon.config import REPORTING, SHEET_COLUMNS
 from callrecon.functions.dates import to_day
 from callrecon.functions.numbers import default_missing, to_int
 from callrecon.functions.text import normalize_status, recorded_serial, sheet_serial
+from callrecon.operators.changes import changed_rows
 from callrecon.operators.columns import to_text
 from callrecon.operators.validate import match_flag, max_length, valid_format_flag
 from callrecon.plans import detail as detail_plan
@@ -18,6 +19,9 @@ from callrecon.sources import publish as pub
 from callrecon.sources.lake import reliable_checkpoint, run_folder
 from callrecon.sources.tables import Sources, read_history, read_table
 
+# Where the report of changes cuts: records created from here on are new since the version compared with.
+PREVIOUS_RUN = "2025-07-01 00:00:00"
+
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
     return read_history(spark, folder)
@@ -103,6 +107,19 @@ def verification_detail(spark: SparkSession, folder: str) -> DataFrame:
     return detail_plan.verification_detail(Sources.from_folder(spark, folder), REPORTING)
 
 
+def verification_detail_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the detail of all records changes in the detail of those created before ``PREVIOUS_RUN``.
+
+    Both versions read the same stored checklists, so documents are parsed once.
+    """
+    sources = Sources.from_folder(spark, folder)
+    shape = detail_plan.detail_shape(sources, REPORTING)
+    known = F.col("created_at") < F.lit(PREVIOUS_RUN).cast("timestamp_ntz")
+    earlier = sources.replace(verifications=sources.verifications.where(known), calls=sources.calls.where(known))
+    old, new = (detail_plan.verification_detail(s, REPORTING, shape) for s in (earlier, sources))
+    return changed_rows(old, new, "phone")
+
+
 def verification_detail_text_table(spark: SparkSession, folder: str) -> DataFrame:
     """The verification detail with every column rendered as text."""
     return to_text(verification_detail(spark, folder))

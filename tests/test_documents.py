@@ -171,15 +171,35 @@ def test_quarantine_report(spark, medium, documents):
         assert got.get(i) == exp, text
 
 
-def test_repeated_keys_follow_the_session_setting(spark):
-    # Made-up document repeating a key inside one object.
-    df = spark.createDataFrame([('{"a": 1, "a": 2}',)], "m string")
-    key = "spark.sql.variant.allowDuplicateKeys"
-    before = spark.conf.get(key)
-    try:
-        spark.conf.set(key, "false")
-        assert df.select(D.parse_document("m")).first()[0] is None
-        spark.conf.set(key, "true")
-        assert json.loads(df.select(F.to_json(D.parse_document("m"))).first()[0]) == {"a": 2}
-    finally:
-        spark.conf.set(key, before)
+def flattened(spark, update_to: str) -> str | None:
+    """``updated_to`` of a one-item document with this correction as it is written."""
+    doc = '{"verification": [{"name": "phone", "verified": true, "update_to": ' + update_to + "}]}"
+    df = spark.createDataFrame([(1, doc)], "id long, metadata string")
+    return R.flatten_checklist(df, "metadata", ["phone"]).first().checklist_phone_updated_to
+
+
+def test_very_long_corrections_are_read(spark):
+    assert flattened(spark, '["' + "x" * 1_000_000 + '"]') == "x" * 1_000_000
+
+
+def test_corrections_read_as_written(spark):
+    expected = {
+        "1e20": "100000000000000000000", "1.5e-7": "0.00000015", "-2.5E3": "-2500.0", "12": "12", "7.25": "7.25", "0e5": None,
+        r'"a\d"': r"a\d", r'"it\'s"': "it's", r"'it\'s \x41'": "it's A", r'"a\\d"': r"a\d", '["one"]': "one", '["one", "two"]': '["one","two"]', "[1]": "[1]",
+    }
+    assert {text: flattened(spark, text) for text in expected} == expected
+
+
+def test_what_counts_as_a_document(spark):
+    readable = ['{"a": 1, "a": 2}', '{"b": {"a": 1, "a": 2}}', "[True, None]", "7", "{'a': \"O'Neil\"}"]
+    unreadable = ['{"a": NaN}', '{"a": "two\nlines"}', '{"a": 1', '{"a": 1, "a": 2', '{"a": 1} x', '{"a": 1, "a": 2} x', "", None, r'"\xZZ"']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(readable + unreadable)], "id long, t string")
+    found = {r.id for r in df.where(D.parse_document("t").isNotNull()).collect()}
+    assert found == set(range(len(readable)))
+
+
+def test_a_repeated_key_keeps_its_last_value(spark):
+    doc = '{"verification": [], "x": 1, "verification": [{"name": "phone", "verified": null, "update_to": "1", "update_to": "2"}]}'
+    df = spark.createDataFrame([(1, doc)], "id long, metadata string")
+    row = R.flatten_checklist(df, "metadata", ["phone"]).first()
+    assert (row.checklist_phone_verified_status, row.checklist_phone_updated_to) == (None, "2")

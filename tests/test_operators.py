@@ -119,17 +119,6 @@ def test_connected_components_chain_and_star(spark):
     assert got == components_brute_force(nodes, links)
 
 
-def test_phone_identity_clusters_report(spark, medium):
-    rows = checklists.phone_identity_clusters(spark, medium).collect()
-    from callrecon.plans import calls as plan
-    from callrecon.sources.tables import read_table
-
-    v = plan.sales_verification_rows(read_table(spark, medium, "sales_verification"))
-    nodes, links = checklists.phone_links(v, ["phone", "alternative_phone_number"])
-    exp = components_brute_force([r.phone for r in nodes.collect()], [(r.src, r.dst) for r in links.collect()])
-    assert {r.phone: (r.cluster, r.size) for r in rows} == exp
-
-
 def test_history_read_fails_on_a_missing_column(spark, small):
     import tempfile
 

@@ -54,7 +54,7 @@ def test_checklist_parse_is_not_duplicated_by_pushed_filters(spark, small):
     # An explode over parsed items would let the optimizer copy the parse
     # into an inferred filter; the plan must hold it once.
     for report in (checklists.checklist_item_names, checklists.checklist_verification_rates, checklists.checklist_items_long):
-        assert plan_of(report(spark, small)).count("from_json(") == 1, report.__name__
+        assert sum("from_json(" in line for line in plan_of(report(spark, small)).splitlines()) == 1, report.__name__
 
 
 def test_refresh_reads_only_history_folders(spark, small):

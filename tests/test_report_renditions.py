@@ -74,14 +74,17 @@ def test_survey_answers_wide(spark, folder):
     assert filled == sum(a is not None for _, a in best.values())
 
 
-def test_phone_identity_links_follow_corrections(spark, folder):
-    rows = {r.phone: (r.cluster, r.size) for r in checklists.phone_identity_clusters(spark, folder).collect()}
+def test_phone_identity_clusters_hold_every_phone_of_every_verification(spark, folder):
+    group: dict = {}
     for v in load(folder, "sales_verification"):
-        if v["verification_type"] != "SALES_VERIFICATION":
-            continue
         main = digits(v["main_contact"])
-        for name, (_, updated) in python_flatten(v["metadata"]).items():
-            if name in ("phone", "alternative_phone_number") and main and digits(updated) and digits(updated) != main:
-                assert rows[main][0] == rows[digits(updated)][0]
-    for phone, (cluster, size) in rows.items():
-        assert cluster <= phone and size >= 1
+        items = python_flatten(v["metadata"])
+        others = [digits(items.get(name, (None, None))[1]) for name in ("phone", "alternative_phone_number")]
+        for phone in filter(None, [main, *others]):
+            group.setdefault(phone, {phone})
+        for other in filter(None, others if main else []):
+            joined = group[main] | group[other]
+            group.update(dict.fromkeys(joined, joined))
+    found = {r.phone: (r.cluster, r.size) for r in checklists.phone_identity_clusters(spark, folder).collect()}
+    assert found == {phone: (min(own), len(own)) for phone, own in group.items()}
+
