@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 TURNS = "array<struct<role: string, text: string>>"
 OPEN, CLOSE = "<turn:", "</turn>\n"
 ASSISTANT = "assistant"
+#: Texts may be as long as a row holds.
+READER = {"maxStringLen": str(2**31 - 1)}
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class Layout:
     roles: tuple[tuple[str, str], ...] = ()
 
     def canonical(self, record: Column) -> Column:
-        parsed = F.from_json(record, self.schema)
+        parsed = F.from_json(record, self.schema, READER)
         if not self.turns:
             return F.array(*[_turn(F.lit(role), parsed[field]) for field, role in self.fields])
         names = F.create_map(*[F.lit(x) for pair in self.roles for x in pair]) if self.roles else None
@@ -79,7 +81,7 @@ def fingerprint(paths: Column) -> Column:
 
 def field_paths(record: Column) -> Column:
     """The nested field names and types of a JSON text, in one order; null if it is not valid."""
-    return F.schema_of_variant(F.try_parse_json(record))
+    return F.schema_of_variant(F.from_json(record, "variant", READER))
 
 
 def layout_fingerprint(layout: Layout) -> Column:

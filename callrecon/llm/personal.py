@@ -45,7 +45,7 @@ LEAST_PROBABILITY = 0.9
 
 LOCAL_SIGNS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
@@ -139,13 +139,32 @@ def candidates(text: str, atoms: list[tuple[int, int]]) -> Iterator[tuple[int, i
                 yield i, j + 1
 
 
+def separate_parts(text: str) -> Iterator[tuple[int, int]]:
+    """Stretches cut wherever no candidate segment crosses, which leaves the best segments and their probabilities alone."""
+    for start, end in stretches(text):
+        atoms = [(start + m.start(), start + m.end()) for m in ATOM.finditer(text[start:end])]
+        first = reach = 0
+        for i, j in candidates(text, atoms):
+            if i >= reach > 0:
+                yield atoms[first][0], atoms[reach - 1][1]
+            if i >= reach:
+                first = i
+            reach = max(reach, j)
+        if reach:
+            yield atoms[first][0], atoms[reach - 1][1]
+
+
 class Lattice:
     """The candidate segments of one stretch; atoms outside a segment are segments of their own with score 0."""
 
     def __init__(self, text: str):
         self.text = text
         self.atoms = [m.span() for m in ATOM.finditer(text)]
-        self.segments = [(i, j, segment_features(text[self.atoms[i][0] : self.atoms[j - 1][1]])) for i, j in candidates(text, self.atoms)]
+        self.segments = []
+        same: dict = {}  # segments are many, different features few
+        for i, j in candidates(text, self.atoms):
+            features = segment_features(text[self.atoms[i][0] : self.atoms[j - 1][1]])
+            self.segments.append((i, j, same.setdefault(features, features)))
 
     def probabilities(self, weights: Weights) -> dict[Segment, float]:
         """The marginal probability of each segment with each kind, by forward and backward sums."""
@@ -264,7 +283,7 @@ def find_personal(text: str, weights: Weights) -> list[Span]:
     """The fixed patterns' spans, and segments the field is sure of that overlap none of them."""
     found = base_spans(text)
     added: list[Span] = []
-    for start, end in stretches(text) if weights else ():
+    for start, end in separate_parts(text) if weights else ():
         taken = [(a - start, b - start) for _, a, b, _ in found if a < end and b > start]
         lattice = Lattice(text[start:end])
         if not lattice.segments or _all_taken(lattice, taken):

@@ -11,6 +11,7 @@ Statistics are plain column expressions over whole texts.  Rules are learned
 on the driver from at most ``most_labelled`` labelled documents.
 
 Defined results: a null or blank text has no words and fails the base rules;
+an empty table gives an empty result;
 labels without a document, or null, are ignored; without labelled documents
 only the base rules decide; repeated rows are judged alike.
 """
@@ -145,22 +146,28 @@ def rejected(rules: Sequence[Rule]) -> Column:
     return verdict.otherwise(F.lit(False)) if rules else F.lit(False)
 
 
-def learned_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most_labelled: int = MOST_LABELLED) -> list[Rule]:
-    """Rules covering labelled bad documents, from a fixed sample of at most ``most_labelled`` labels."""
+def learned_rules(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", most_labelled: int = MOST_LABELLED, most_rules: int = MOST_RULES
+) -> list[Rule]:
+    """At most ``most_rules`` rules covering labelled bad documents, from a fixed sample of at most ``most_labelled`` labels.
+
+    Of rows that repeat an id, the one with the least statistics is learned from.
+    """
     usable = labels.where(F.col("quality").isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("__of"), "quality")
     sample = usable.groupBy("__of").agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("__of"), "__of").limit(most_labelled)
     labelled = text_statistics(docs.select(key, "text").join(F.broadcast(sample), F.col(key) == F.col("__of")))
-    judged = labelled.select("__of", "quality", base_failed().alias("failed"), *RATIOS).collect()
-    rows = [r.asDict() for r in judged if not r["failed"]]
+    judged = labelled.select("__of", "quality", base_failed().alias("failed"), *RATIOS).where("not failed")
+    one_each = judged.groupBy("__of").agg(F.min(F.struct(*[c for c in judged.columns if c != "__of"])).alias("row"))
+    rows = [r.asDict() for r in one_each.select("__of", "row.*").collect()]
     rows.sort(key=lambda r: (r["__of"], *(r[name] for name in RATIOS)))
-    return cover(rows)
+    return cover(rows, most_rules)
 
 
-def cover(rows: list[dict]) -> list[Rule]:
+def cover(rows: list[dict], most_rules: int = MOST_RULES) -> list[Rule]:
     """Sequential covering of the rows with ``quality`` 0; every third row is held back for pruning."""
     growing, pruning = [r for i, r in enumerate(rows) if i % 3], rows[::3]
     rules: list[Rule] = []
-    while len(rules) < MOST_RULES and any(not r["quality"] for r in growing):
+    while len(rules) < most_rules and any(not r["quality"] for r in growing):
         rule = _pruned(_grown(growing), pruning)
         bad, all_covered = _covered(rule, growing + pruning)
         if not rule or not all_covered or bad < LEAST_PRECISION * all_covered:

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from callrecon.sources.lake import reliable_checkpoint
 
 SLOTS = 4096
+#: Repeats of one row that are numbered in one array.
+REPEATS_AT_ONCE = 4096
 MAP_SCHEMA = "virtual_slot int, shard int"
 
 
@@ -40,7 +42,9 @@ def sized(docs: DataFrame, key: str = "doc_id", text: str = "text", slots: int =
     )
     # Repeats are counted, not gathered, and numbered from 0.
     counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__rows"))
-    numbered = counted.withColumn("__repeat", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__rows") - 1)))
+    last = F.col("__rows") - 1
+    parts = counted.withColumn("__first", F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(REPEATS_AT_ONCE).cast("bigint"))))
+    numbered = parts.withColumn("__repeat", F.explode(F.sequence("__first", F.least(last, F.col("__first") + (REPEATS_AT_ONCE - 1)))))
     return numbered.select(key, "size", "text_crc32", virtual_slot(F.col("__document"), F.col("__repeat"), slots).alias("virtual_slot"))
 
 

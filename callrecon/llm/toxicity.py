@@ -28,7 +28,7 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import comb, exp, log
+from math import exp, lgamma, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -154,8 +154,13 @@ def toxicity(text: Column, field: Field) -> Column:
     return score(text)
 
 
-def learned_field(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most_labelled: int = MOST_LABELLED) -> Field:
-    """A field from ``labels`` (the key and ``toxic``, 0 or 1) and their documents, a fixed sample of them."""
+def learned_field(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", most_labelled: int = MOST_LABELLED, most_words: int = MOST_WORDS
+) -> Field:
+    """A field from ``labels`` (the key and ``toxic``, 0 or 1) and their documents, a fixed sample of them.
+
+    ``most_words`` bounds the words that it knows; the most telling ones are kept.
+    """
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col(key).isNotNull()).groupBy(F.col(key).alias("__of")).agg(F.max("toxic").alias("toxic"))
     sample = usable.orderBy(F.xxhash64("__of"), "__of").limit(most_labelled)
     texts = docs.select(key, F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), F.col(key) == F.col("__of"))
@@ -173,7 +178,7 @@ def learned_field(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most_
     own = [set(r["words"]) for r in rows]
     chosen = different(own)
     toxic = np.array([rows[i]["toxic"] for i in chosen], float)
-    words = {w: i + 1 for i, w in enumerate(telling_words([own[i] for i in chosen], toxic))}
+    words = {w: i + 1 for i, w in enumerate(telling_words([own[i] for i in chosen], toxic, most_words))}
 
     @F.arrow_udf("array<int>")
     def near_codes(texts: pa.Array) -> pa.Array:
@@ -210,7 +215,7 @@ def different(texts: list[set[str]], hashes: int = 8) -> list[int]:
     return kept
 
 
-def telling_words(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
+def telling_words(texts: list[set[str]], toxic: np.ndarray, most_words: int = MOST_WORDS) -> list[str]:
     """Words too common among toxic documents for chance, most telling first."""
     inside, everywhere = Counter(), Counter()
     for words, label in zip(texts, toxic):
@@ -226,15 +231,19 @@ def telling_words(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
             chance = _chance_of_more(a, n, share)
             if chance < CHANCE:
                 found.append((chance, -a, word))
-    return [word for _, _, word in sorted(found)[:MOST_WORDS]]
+    return [word for _, _, word in sorted(found)[:most_words]]
 
 
 def _chance_of_more(a: int, n: int, share: float) -> float:
-    """How likely at least ``a`` of ``n`` documents are toxic if each is with probability ``share``; an upper bound for large ``n``."""
-    if n < 400:
-        return sum(comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(a, n + 1))
-    excess = a * log(a / (n * share)) + ((n - a) * log((n - a) / (n * (1 - share))) if a < n else 0.0)
-    return exp(-excess)
+    """How likely at least ``a`` of ``n`` documents are toxic if each is with probability ``share``; ``a`` must be above the expected number."""
+    term = exp(lgamma(n + 1) - lgamma(a + 1) - lgamma(n - a + 1) + a * log(share) + (n - a) * log1p(-share))
+    total = 0.0
+    # Terms fall from here on; those left out are too small for a float to tell.
+    while term > total * 1e-17:
+        total += term
+        term *= (n - a) / (a + 1) * share / (1 - share)
+        a += 1
+    return total
 
 
 def fitted(words: dict[str, int], codes: list[np.ndarray], toxic: np.ndarray) -> Field:
