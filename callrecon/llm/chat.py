@@ -52,7 +52,7 @@ class Layout:
         if not self.turns:
             return F.array(*[_turn(F.lit(role), parsed[field]) for field, role in self.fields])
         names = F.create_map(*[F.lit(x) for pair in self.roles for x in pair]) if self.roles else None
-        named = lambda role: F.coalesce(F.element_at(names, F.coalesce(role, F.lit(""))), role) if self.roles else role
+        named = lambda role: F.coalesce(F.element_at(names, F.coalesce(role, F.lit(""))), role) if self.roles else role
         return F.transform(parsed[self.turns], lambda t: _turn(named(t[self.role]), t[self.text]))
 
 
@@ -71,7 +71,7 @@ LAYOUTS = (
         "prompt", "system string, prompt string, response string",
         fields=(("system", "system"), ("prompt", "user"), ("response", ASSISTANT)),
     ),
-)
+)
 
 
 def fingerprint(paths: Column) -> Column:

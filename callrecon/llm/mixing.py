@@ -97,7 +97,7 @@ def mixed(docs: DataFrame, share: float = BUDGET_SHARE, repeats: int = REPEATS,
     return queued.select(
         key, "size", "source", "source_size", "target", "place",
         copies.alias("copies"), (copies * F.col("size")).alias("taken"), finish[0].alias("virtual_finish"),
-    )
+    )
 
 
 def _cut(queue: DataFrame, share: float, repeats: int) -> float:

@@ -32,7 +32,7 @@ RESULT = "query_id long, vec_id long, score double"
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` nearest rows of each query row."""
-    unusable = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+    unusable = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     usable = F.col("id").isNotNull() & ~F.exists("v", unusable) & F.exists("v", lambda x: x != 0)
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"), is_query.alias("q")).where(usable)
     rows = rows.withColumn("dim", F.size("v"))

@@ -39,7 +39,7 @@ def sized(docs: DataFrame, key: str = "doc_id", text: str = "text", slots: int =
     rows = docs.select(
         key, (F.octet_length(content) + 1).cast("bigint").alias("size"), F.crc32(content.cast("binary")).alias("text_crc32"),
         F.xxhash64(key, text).alias("__document"),
-    )
+    )
     # Repeats are counted, not gathered, and numbered from 0.
     counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__rows"))
     last = F.col("__rows") - 1

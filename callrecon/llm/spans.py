@@ -40,7 +40,7 @@ def described(found: DataFrame, key: str, base_kinds: Sequence[str], spans: str
     those spans written kind:start:end, and all ``spans`` written so.
     """
     base = F.filter(spans, lambda s: s.base)
-    written = lambda some: F.array_join(F.transform(some, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    written = lambda some: F.array_join(F.transform(some, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     counted = F.transform(base, lambda s: s.kind)
     return found.select(
         key,

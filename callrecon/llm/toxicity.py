@@ -279,7 +279,7 @@ def _ascent(seen: np.ndarray, truth: np.ndarray, own: np.ndarray, beside: np.nda
     for _ in range(STEPS):
         p, expected = forward_backward(*_scores(seen, weights[0], weights[1]), weights[2])
         off = np.where(there, truth - p, 0.0).ravel()
-        count = lambda at: np.bincount(at.ravel(), off, len(own))
+        count = lambda at: np.bincount(at.ravel(), off, len(own))
         slopes = [count(codes), count(left) + count(right), pairs - expected]
         slopes[1][0] = 0.0
         for i, slope in enumerate(slopes):

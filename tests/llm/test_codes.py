@@ -18,7 +18,7 @@ RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 TEXTS = [
     None, "", " ", "\n\n\n x", "It's they'll 'tis", "a  b   c \t\r\n d\x1c\x1d e\x85f\xa0g h  ", "<|endoftext|> <|x|>", "日本語。テキスト 한국어",
     "🙂🙂 👩‍👩‍👧 é é ½²", "x" * 20_000, " " * 5_000 + "y", "12345 1,234.5e-6", "end.\nNext\n\nNext  ", "\x00\x01\x7f", "don't.Stop 'S 'LL",
-]
+]
 
 
 @pytest.fixture(scope="module")

@@ -84,7 +84,7 @@ def test_turns_and_report_of_odd_conversations(spark):
         (1, 0, "user", "Where?"), (1, 1, "assistant", "Here."), (1, 1, "assistant", "Here."), (1, 4, "user", "And now"), (1, None, "system", "Be kind."),
         (2, 3, None, None), (2, 4, "user", " \t"), (3, 0, "assistant", "First."), (None, None, "user", "Lost?"),
         (4, 0, "system", "One."), (4, 1, "system", "Two."), (4, 2, "user", "Hi."), (4, 3, "user", "Hi!"),
-    ]
+    ]
     turns = spark.createDataFrame([(*r, "x") for r in rows], "conv_id long, turn int, role string, text string, position string").repartition(4)
     report, written = repaired(turns)
     assert sorted(map(tuple, report.collect()), key=str) == sorted(

@@ -43,7 +43,7 @@ def test_fixed_patterns_match_plain_expressions():
 def test_the_field_finds_other_forms_and_leaves_clean_numbers():
     examples = [f"+1 ({200 + n}) 555-{1000 + n}" for n in range(60)] + [f"10.0.{n}.7" for n in range(60)] + ["2.0.", "3", "4.0."]
     weights = personal.learned_weights(examples)
-    found = lambda text: [(kind, text[a:b]) for kind, a, b, _ in personal.find_personal(text, weights)]
+    found = lambda text: [(kind, text[a:b]) for kind, a, b, _ in personal.find_personal(text, weights)]
     assert found("call (603) 555-8791 now") == [("phone", "(603) 555-8791")]
     for clean in ("Version 2.0.", "on 2021-10-12 12:30", "10.0.0.300", "3.14159265358979", ""):
         assert found(clean) == []
@@ -79,12 +79,12 @@ def der(tag, *parts):
 
 def test_encoded_secrets_are_confirmed_by_their_structure():
     r = random.Random(2)
-    number = lambda: der(2, bytes([1, *r.randbytes(60)]))
+    number = lambda: der(2, bytes([1, *r.randbytes(60)]))
     private = base64.b64encode(der(0x30, der(2, b"\0"), *[number() for _ in range(8)])).decode()
     public = base64.b64encode(der(0x30, der(0x30, number()), der(3, r.randbytes(90)))).decode()
-    part = lambda x: base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
+    part = lambda x: base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
     token = f"{part({'alg': 'HS256'})}.{part({'sub': 'made up'})}.{'x' * 40}"
-    added = lambda text: [(kind, text[a:b]) for kind, a, b, base in secrets.find_secrets(text) if not base]
+    added = lambda text: [(kind, text[a:b]) for kind, a, b, base in secrets.find_secrets(text) if not base]
     assert added(f"a {private} b") == [("private_key", private)]
     assert added("a " + "\n".join(re.findall(".{1,64}", private)) + "\n-----")[0][0] == "private_key"
     assert added(f"bearer {token}") == [("signed_token", token)]
