@@ -22,6 +22,6 @@ from callrecon.config import RunConfig
 
 # Part of every stable run-folder and publish key, so output written by an
 # earlier release is never taken for this one's.
-__version__ = "0.1.2"
+__version__ = "0.1.3"
 
 __all__ = ["RunConfig", "__version__"]

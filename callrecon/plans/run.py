@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from callrecon.config import DEFAULT, RunConfig
 from callrecon.plans.detail import verification_detail
 from callrecon.plans.sheet import ORIGIN, master_call_sheet, sheet_schema
-from callrecon.sources.publish import publish, read_version, version_key
+from callrecon.sources.publish import publish, published, read_version, version_key
+from callrecon.sources.schemas import SOURCES
 from callrecon.sources.tables import Sources, table_path
 
 
@@ -35,20 +36,15 @@ class Targets:
 
 
 def sources_fingerprint(spark: SparkSession, folder: str) -> str:
-    """A key that changes whenever a source file of ``folder`` changes."""
-    from callrecon.sources.schemas import SOURCES
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for t in sorted(SOURCES):
-        p = jvm.org.apache.hadoop.fs.Path(table_path(folder, t))
-        fs = p.getFileSystem(conf)
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            s = it.next()
-            parts.append(f"{s.getPath()}:{s.getLen()}:{s.getModificationTime()}")
-    return version_key(*parts)
+    """A key that changes whenever a source file of ``folder`` changes.
+
+    Spark lists the files and reduces their names, sizes and times to one row; their
+    content is not read.
+    """
+    paths = [table_path(folder, t) for t in sorted(SOURCES)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return version_key(*files.agg(F.count(F.lit(1)), F.sum(each)).first())
 
 
 def refresh(spark: SparkSession, folder: str, run_date: dt.date, targets: Targets, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -56,10 +52,15 @@ def refresh(spark: SparkSession, folder: str, run_date: dt.date, targets: Target
     cfg = cfg.with_run_date(run_date)
     inputs = sources_fingerprint(spark, folder)
     sources = Sources.from_folder(spark, folder)
-    detail_path = publish(verification_detail(sources, cfg), targets.detail, version_key(inputs, cfg, "verification_detail"))
-    detail = read_version(spark, detail_path)
-    sheet = master_call_sheet(sources.history, detail, sources.registrations, cfg, with_origin=True)
-    sheet_path = publish(sheet, targets.sheet, version_key(inputs, cfg, "master_call_sheet"), partition_by=[ORIGIN])
+    # Building a table runs jobs of its own, so each is built only if it is not published yet.
+    key = version_key(inputs, cfg, "verification_detail")
+    detail_path = published(spark, targets.detail, key) or publish(verification_detail(sources, cfg), targets.detail, key)
+
+    def sheet() -> DataFrame:
+        return master_call_sheet(sources.history, read_version(spark, detail_path), sources.registrations, cfg, with_origin=True)
+
+    key = version_key(inputs, cfg, "master_call_sheet")
+    sheet_path = published(spark, targets.sheet, key) or publish(sheet(), targets.sheet, key, partition_by=[ORIGIN])
     counts = [
         read_version(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, path in (("verification_detail", detail_path), ("master_call_sheet", sheet_path))

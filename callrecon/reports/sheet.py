@@ -147,7 +147,8 @@ def master_call_sheet_text_table(spark: SparkSession, folder: str) -> DataFrame:
     """
     target = run_folder(spark, "master_call_sheet_text_table", key=folder)
     key = pub.version_key(sources_fingerprint(spark, folder), REPORTING)
-    return pub.read_version(spark, pub.publish_text_table(master_call_sheet(spark, folder), target, key))
+    path = pub.published(spark, target, key) or pub.publish_text_table(master_call_sheet(spark, folder), target, key)
+    return pub.read_version(spark, path)
 
 
 def master_call_sheet_tsv_export(spark: SparkSession, folder: str) -> DataFrame:

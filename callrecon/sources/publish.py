@@ -60,6 +60,12 @@ def version_key(*parts: object) -> str:
     return hashlib.sha256("\x1f".join(map(str, (*parts, __version__))).encode()).hexdigest()[:16]
 
 
+def published(spark: SparkSession, target: str, key: str) -> str | None:
+    """The folder of the newest committed version if it has this ``key``."""
+    newest = current_version_path(spark, target)
+    return newest if newest and newest.endswith(f"-{key}") else None
+
+
 def publish(
     df: DataFrame, target: str, key: str, partitions: int | None = None, partition_by: list[str] | None = None
 ) -> str:
@@ -73,8 +79,7 @@ def publish(
     on them skip the other folders.
     """
     spark = df.sparkSession
-    newest = current_version_path(spark, target)
-    if newest and newest.endswith(f"-{key}"):
+    if newest := published(spark, target, key):
         return newest
     path = f"{target}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{key}"
     out = df.coalesce(partitions) if partitions else df

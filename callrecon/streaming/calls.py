@@ -11,6 +11,7 @@ from callrecon.config import REPORTING, RunConfig
 from callrecon.functions.text import digits_only, split_name
 from callrecon.operators.keys import latest_per_key
 from callrecon.plans.calls import REPORT_COLUMNS, recent_calls, sales_verifications
+from callrecon.sources.lake import reliable_checkpoint
 from callrecon.sources.tables import read_table
 from callrecon.streaming.common import batch_writer, current_rows, run_to_completion, stream_table
 
@@ -53,6 +54,8 @@ def latest_call_updates(calls: DataFrame, verifications: DataFrame, cfg: RunConf
     best_ver = latest_per_key(
         sales_verifications(verifications, cfg).filter(F.col("main_contact").isNotNull()), "main_contact", [F.desc("id")]
     )
+    # Stored once, instead of found again for every batch.
+    best_ver = reliable_checkpoint(best_ver)
     c = recent_calls(calls, cfg).filter(F.col("phone").isNotNull()).alias("c")
     p = best_ver.alias("p")
     pairs = c.join(p, F.col("c.phone") == F.col("p.main_contact"), "inner")
@@ -82,7 +85,7 @@ def run_latest_call_report(
     """Keep the latest-call report current from the call stream; returns the report."""
     calls = stream_table(spark, folder, "calls_report_accumulated", max_files_per_trigger)
     updates = latest_call_updates(calls, read_table(spark, folder, "sales_verification"), cfg)
-    writer = updates.writeStream.outputMode("update").foreachBatch(batch_writer(target))
+    writer = updates.writeStream.outputMode("update").foreachBatch(batch_writer(target, ["main_contact"]))
     run_to_completion(writer, checkpoint)
     return current_rows(spark, target, ["main_contact"]).select(*REPORT_COLUMNS, "source_callsheet", "verification_id")
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callrecon.operators.keys import latest_per_key
 from callrecon.sources import schemas
-from callrecon.sources.publish import exists
+from callrecon.sources.publish import committed_versions
 
-BATCH = "batch_id"
+BATCH, CHANGES, TABLES = "batch_id", "changes", "tables"
+#: Batches of changes that are merged into a new table at a time.
+BATCHES_TOGETHER = 10
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,17 +34,20 @@ def stream_table(spark: SparkSession, folder: str, table: str, max_files_per_tri
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def batch_writer(target: str):
-    """foreachBatch function writing each micro-batch to ``target/batch_id=<n>``.
+def batch_writer(target: str, key: list[str], together: int = BATCHES_TOGETHER):
+    """foreachBatch function that keeps the newest row per ``key`` in ``target``.
 
-    Readers get ``batch_id`` from the folder names.
-
-    A replayed batch overwrites its own folder, so the output is exactly
-    once even when a batch is re-run after a failure.
+    Each micro-batch is written as changes.  Every ``together``-th one also merges
+    the changes since the last table into a new table, so that readers and later
+    batches never go back further than that.  A replayed batch overwrites its own
+    folders, so the output is exactly once even when a batch runs again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(target, f"{BATCH}={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(target, CHANGES, f"{BATCH}={batch_id}"))
+        if (batch_id + 1) % together == 0:
+            merged = current_rows(batch.sparkSession, target, key, before_table=batch_id)
+            merged.write.mode("overwrite").parquet(os.path.join(target, TABLES, f"{BATCH}={batch_id}"))
 
     return write
 
@@ -55,11 +61,16 @@ def run_to_completion(query_builder, checkpoint: str):
     return q
 
 
-def current_rows(spark: SparkSession, target: str, key: list[str], schema_df: DataFrame | None = None) -> DataFrame:
-    """Per key, the row of the newest batch: the current state of an update-mode sink."""
-    if not exists(spark, target):
-        if schema_df is None:
-            raise FileNotFoundError(target)
-        return schema_df.limit(0)
-    rows = spark.read.parquet(target)
-    return latest_per_key(rows, key, [F.desc(F.col(BATCH).cast("bigint"))]).drop(BATCH)
+def current_rows(spark: SparkSession, target: str, key: list[str], before_table: int | None = None) -> DataFrame:
+    """The newest row per key: the last table (before ``before_table``) and the changes since."""
+
+    def batches(part: str) -> list[int]:
+        return sorted(int(name.partition("=")[2]) for name in committed_versions(spark, os.path.join(target, part)))
+
+    tables = [n for n in batches(TABLES) if before_table is None or n < before_table]
+    since = [n for n in batches(CHANGES) if not tables or n > tables[-1]]
+    read = [(TABLES, n) for n in tables[-1:]] + [(CHANGES, n) for n in since]
+    if not read:
+        raise FileNotFoundError(f"no batch under {target}")
+    rows = [spark.read.parquet(os.path.join(target, part, f"{BATCH}={n}")).withColumn(BATCH, F.lit(n)) for part, n in read]
+    return latest_per_key(reduce(DataFrame.unionByName, rows), key, [F.desc(BATCH)]).drop(BATCH)

@@ -10,7 +10,7 @@ from callrecon.functions.text import literal_map, strip_leading_plus
 from callrecon.operators.reshape import widen
 from callrecon.plans.surveys import answer_columns, recent_contacts
 from callrecon.sources.tables import read_table
-from callrecon.streaming.common import BATCH, batch_writer, run_to_completion, stream_table
+from callrecon.streaming.common import batch_writer, current_rows, run_to_completion, stream_table
 from callrecon.sources.publish import exists
 
 
@@ -41,9 +41,9 @@ def run_survey_answers_wide(
     names = list(dict.fromkeys(n for _, n in columns))
     responses = stream_table(spark, folder, "survey_responses", max_files_per_trigger)
     updates = answer_updates(responses, read_table(spark, folder, "contacts"), columns, cfg)
-    run_to_completion(updates.writeStream.outputMode("update").foreachBatch(batch_writer(target)), checkpoint)
+    run_to_completion(updates.writeStream.outputMode("update").foreachBatch(batch_writer(target, ["phone", "__col"])), checkpoint)
     if not exists(spark, target):
-        empty = spark.createDataFrame([], "phone string, __col string, answer string, batch_id bigint")
-        return widen(empty, "phone", "__col", "answer", names, order_by=BATCH, on_duplicate="latest")
-    long = spark.read.parquet(target).withColumn(BATCH, F.col(BATCH).cast("bigint"))
-    return widen(long, "phone", "__col", "answer", names, order_by=BATCH, on_duplicate="latest")
+        long = spark.createDataFrame([], "phone string, __col string, answer string, __rid bigint")
+    else:
+        long = current_rows(spark, target, ["phone", "__col"])
+    return widen(long, "phone", "__col", "answer", names, order_by="__rid", on_duplicate="latest")

@@ -186,7 +186,7 @@ def test_corrections_read_as_written(spark):
     expected = {
         "1e20": "100000000000000000000", "1.5e-7": "0.00000015", "-2.5E3": "-2500.0", "12": "12", "7.25": "7.25", "0e5": None,
         r'"a\d"': r"a\d", r'"it\'s"': "it's", r"'it\'s \x41'": "it's A", r'"a\\d"': r"a\d", '["one"]': "one", '["one", "two"]': '["one","two"]', "[1]": "[1]",
-    }
+    }
     assert {text: flattened(spark, text) for text in expected} == expected
 
 

@@ -186,7 +186,7 @@ def test_dates_with_a_time_of_day(spark):
         "8/27/2024 14:05": "2024-08-27 14:05:00", "8/27/2024 2:05:00 PM": "2024-08-27 14:05:00", "08/27/2024 12:00 AM": "2024-08-27 00:00:00",
         "8/27/2024 12:30:09 PM": "2024-08-27 12:30:09", "8/27/2024": "2024-08-27 00:00:00", "8/27/2024 24:05": None, "8/27/2024 13:05 PM": None,
         "8/27/2024 0:05 AM": None, "8/27/2024 9:61": None, "13/27/2024 9:01": None, "8/27/2024  9:01": None, "8/27/2024 9:01PM": None,
-    }
+    }
     df = spark.createDataFrame([(t,) for t in moments], "t string")
     assert {r.t: r.at for r in df.select("t", parse_ts("t").cast("string").alias("at")).collect()} == moments
 
@@ -197,6 +197,6 @@ def test_counts_with_a_power_of_ten_keep_every_digit(spark):
     counts = {
         "12345678901234567e2": 1234567890123456700, "25e-1": None, "250e-1": 25, ".5e1": 5, "1.50E+2": 150, "-3e0": -3, "0e999": 0,
         "1e99": None, "e5": None, ".e5": None, "1e": None, "9223372036854775807": 9223372036854775807, "5.": 5,
-    }
+    }
     df = spark.createDataFrame([(t,) for t in counts], "t string")
     assert {r.t: r.n for r in df.select("t", to_int("t").alias("n")).collect()} == counts

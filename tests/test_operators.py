@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from callrecon.operators import keys, reshape
 from callrecon.operators.graph import connected_components
 from callrecon.operators.order import numbered_in_order
-from callrecon.reports import checklists, verifications
+from callrecon.reports import verifications
 
 # Phones, names and serials below are made up for the test.
 T = dt.datetime

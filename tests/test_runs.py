@@ -14,7 +14,7 @@ from callrecon.sources.publish import committed_versions, publish, read_publishe
 from tests.helpers import spark_rows
 
 
-def test_refresh_run_publishes_both_tables_and_is_repeatable(spark, small):
+def test_refresh_run_publishes_both_tables_and_is_repeatable(spark, small, monkeypatch):
     root = tempfile.mkdtemp(prefix="callrecon-run-")
     targets = run_plan.Targets(os.path.join(root, "detail"), os.path.join(root, "sheet"))
     counts = {r.table_name: r.row_count for r in run_plan.refresh(spark, small, REPORTING.run_date, targets, REPORTING).collect()}
@@ -23,6 +23,9 @@ def test_refresh_run_publishes_both_tables_and_is_repeatable(spark, small):
     from callrecon.plans.sheet import sheet_schema
 
     first = spark_rows(read_published(spark, targets.sheet, sheet_schema()))
+    # Unchanged inputs build nothing.
+    monkeypatch.setattr(run_plan, "verification_detail", None)
+    monkeypatch.setattr(run_plan, "master_call_sheet", None)
     run_plan.refresh(spark, small, REPORTING.run_date, targets, REPORTING)
     assert len(committed_versions(spark, targets.sheet)) == 1
     assert spark_rows(read_published(spark, targets.sheet, sheet_schema())) == first

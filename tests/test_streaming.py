@@ -16,6 +16,7 @@ from callrecon.plans import calls as call_plan
 from callrecon.plans import surveys as survey_plan
 from callrecon.sources.tables import Sources
 from callrecon.streaming.calls import run_calls_dedup, run_latest_call_report, stream_folders
+from callrecon.streaming.common import batch_writer, current_rows
 from callrecon.streaming.surveys import run_survey_answers_wide
 from tests.helpers import spark_rows
 
@@ -102,3 +103,15 @@ def test_survey_answers_wide_stream_matches_batch(spark, medium, stream_folder):
     expected = survey_plan.survey_answers_wide(src.contacts, src.questions, src.responses, REPORTING)
     assert got.columns == expected.columns
     assert spark_rows(got) == spark_rows(expected)
+
+
+def test_readers_go_back_to_the_last_table_only(spark, tmp_path):
+    # Made-up batches: each changes one of three keys, and one of them runs again.
+    target, expected = str(tmp_path / "table"), {}
+    write = batch_writer(target, ["k"], together=3)
+    for n in (0, 1, 2, 2, 3, 4, 5, 5, 6):
+        write(spark.createDataFrame([(str(n % 3), n)], "k string, v int"), n)
+        expected[str(n % 3)] = n
+        assert {r.k: r.v for r in current_rows(spark, target, ["k"]).collect()} == expected
+    read = {path.split("/table/")[1].rsplit("/", 1)[0] for path in current_rows(spark, target, ["k"]).inputFiles()}
+    assert read == {"tables/batch_id=5", "changes/batch_id=6"}
