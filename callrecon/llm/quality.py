@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callrecon.llm.words import GAP, WORD
+from callrecon.sources.lake import reliable_checkpoint
 
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
@@ -156,7 +157,8 @@ def learned_rules(
     usable = labels.where(F.col("quality").isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("__of"), "quality")
     sample = usable.groupBy("__of").agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("__of"), "__of").limit(most_labelled)
     labelled = text_statistics(docs.select(key, "text").join(F.broadcast(sample), F.col(key) == F.col("__of")))
-    judged = labelled.select("__of", "quality", base_failed().alias("failed"), *RATIOS).where("not failed")
+    # Stored first: Spark would otherwise copy the statistics' long expressions into the steps that follow.
+    judged = reliable_checkpoint(labelled.select("__of", "quality", base_failed().alias("failed"), *RATIOS)).where("not failed")
     one_each = judged.groupBy("__of").agg(F.min(F.struct(*[c for c in judged.columns if c != "__of"])).alias("row"))
     rows = [r.asDict() for r in one_each.select("__of", "row.*").collect()]
     rows.sort(key=lambda r: (r["__of"], *(r[name] for name in RATIOS)))
