@@ -22,6 +22,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,8 +53,13 @@ PADDING = re.compile("=*")
 OPENSSH = b"openssh-key-v1\0"
 HEX_SEQUENCE = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{30,}")
 INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
+#: More than any form of private key has side by side; an RSA key of many primes has ten.
+MOST_ELEMENTS = 16
 REPLACEMENT = "[secret]"
 
+#: Reads a number of bytes from a place on.
+Read = Callable[[int, int], bytes]
+
 
 def find_secrets(text: str) -> list[Span]:
     """All spans, in order; those of the fixed patterns always stay."""
@@ -60,58 +68,76 @@ def find_secrets(text: str) -> list[Span]:
         found += [("assign", m.start(), m.end(), True) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [("access", m.start(), m.end(), True) for m in ACCESS.finditer(text)]
     found += [("hex", m.start(), m.end(), True) for m in HEX.finditer(text)]
-    end = 0
+    end, signs = 0, None
     for start in sorted(m.start() for pattern in (SEQUENCE_KEY, OPENSSH_KEY) for m in pattern.finditer(text)):
-        if start >= end and (key_end := private_key_end(text, start)):
+        if start < end:
+            continue
+        # Candidates inside the same lines share what was read of them.
+        if signs is None or start >= signs.end:
+            signs = EncodedLines(text, start)
+        if key_end := private_key_end(signs, start):
             end = key_end
             found.append(("private_key", start, end, False))
     found += [("signed_token", m.start(), m.end(), False) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
     for m in HEX_SEQUENCE.finditer(text):
-        if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
+        if len(m[0]) % 2 == 0 and is_private_key(partial(part_of, bytes.fromhex(m[0])), len(m[0]) // 2):
             found.append(("private_key", m.start(), m.end(), False))
     return in_order(found, KINDS)
 
 
-def private_key_end(text: str, start: int) -> int | None:
-    """Where the base64 private key that starts at ``start`` ends; None if there is none."""
-    openssh = text[start] == "b"
-    length = 0
-    if not openssh:
-        first = SIGNS.match(text, start, start + 12)[0]
-        head = decoded(first[: len(first) // 4 * 4]) or b""
-        outer = element(head, 0)
-        if not outer or outer[0] != SEQUENCE or not head.startswith(b"\2\1", outer[1]):
-            return None
-        length = outer[2]
-    # Three bytes are four signs.
-    needed = len(text) - start if openssh else (4 * length + 2) // 3
-    if needed > len(text) - start:
+class EncodedLines:
+    """The base64 signs from ``start`` on, over as many lines as follow each other."""
+
+    def __init__(self, text: str, start: int) -> None:
+        self.text = text
+        #: Where each run of signs starts in the text, and how many signs precede it.
+        self.starts, self.before = [], []
+        runs, held = [], 0
+        m = SIGNS.match(text, start)
+        while m:
+            self.starts.append(m.start())
+            self.before.append(held)
+            runs.append(m[0])
+            held += len(m[0])
+            self.end = m.end()
+            joint = JOINT.match(text, m.end())
+            m = joint and SIGNS.match(text, joint.end())
+        self.signs = "".join(runs)
+
+    def place(self, at: int) -> int:
+        """The number of signs before position ``at`` of the text."""
+        run = bisect_right(self.starts, at) - 1
+        return self.before[run] + at - self.starts[run]
+
+    def end_after(self, signs: int) -> int:
+        """The position in the text after so many signs and any padding."""
+        run = bisect_left(self.before, signs) - 1
+        return PADDING.match(self.text, self.starts[run] + signs - self.before[run]).end()
+
+    def read(self, first: int, at: int, size: int) -> bytes:
+        """``size`` bytes, or those there are, from byte ``at`` of what is encoded from sign ``first`` on."""
+        group = at // 3
+        signs = self.signs[first + 4 * group : first + 4 * -(-(at + size) // 3)]
+        data = decoded(signs[: len(signs) - (len(signs) % 4 == 1)]) or b""
+        return data[at - 3 * group : at - 3 * group + size]
+
+
+def private_key_end(lines: EncodedLines, start: int) -> int | None:
+    """Where the base64 private key that starts at ``start`` ends; None if there is none.
+
+    Only the heads of a key's elements are decoded, so a false start costs the same in texts of any length.
+    """
+    first = lines.place(start)
+    read, left = partial(lines.read, first), len(lines.signs) - first
+    if lines.text[start] == "b":
+        # A key that is cut off ends with its signs.
+        return lines.end_after(first + min(left, (4 * openssh_length(read, left * 3 // 4) + 2) // 3))
+    outer = element(read, 0)
+    if not outer or outer[0] != SEQUENCE:
         return None
-    runs = encoded_runs(text, start, needed)
-    signs = "".join([text[a:b] for a, b in runs])[:needed]
-    data = decoded(signs[: len(signs) - (len(signs) % 4 == 1)]) or b""
-    if openssh:
-        # One that is cut off ends with its signs.
-        needed = min(len(signs), (4 * openssh_length(data) + 2) // 3)
-    elif len(data) < length or not is_private_key(data[:length]):
-        return None
-    for a, b in runs:
-        if needed <= b - a:
-            return PADDING.match(text, a + needed).end()
-        needed -= b - a
-    return None
-
-
-def encoded_runs(text: str, start: int, most: int) -> list[tuple[int, int]]:
-    """Start and end of the runs of base64 signs from ``start`` on, until they hold ``most`` signs or no line follows."""
-    runs, held = [], 0
-    m = SIGNS.match(text, start)
-    while m:
-        runs.append(m.span())
-        held += m.end() - m.start()
-        joint = JOINT.match(text, m.end()) if held < most else None
-        m = joint and SIGNS.match(text, joint.end())
-    return runs
+    # Three bytes are four signs.
+    needed = (4 * outer[2] + 2) // 3
+    return lines.end_after(first + needed) if needed <= left and is_private_key(read, outer[2]) else None
 
 
 def decoded(text: str) -> bytes | None:
@@ -134,58 +160,66 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
-def element(data: bytes, at: int) -> tuple[int, int, int] | None:
+def part_of(data: bytes, at: int, size: int) -> bytes:
+    return data[at : at + size]
+
+
+def element(read: Read, at: int) -> tuple[int, int, int] | None:
     """The tag of the element at ``at``, and where its content starts and should end; None if its length cannot be read."""
-    if at + 2 > len(data):
+    head = read(at, 6)
+    if len(head) < 2:
         return None
-    tag, length, at = data[at], data[at + 1], at + 2
+    tag, length, at = head[0], head[1], at + 2
     if length >= 0x80:
         size = length & 0x7F
-        if not 1 <= size <= 4 or at + size > len(data):
+        if not 1 <= size <= 4 or len(head) < 2 + size:
             return None
-        length, at = int.from_bytes(data[at : at + size]), at + size
+        length, at = int.from_bytes(head[2 : 2 + size]), at + size
     return tag, at, at + length
 
 
-def elements(data: bytes) -> list[tuple[int, bytes]] | None:
-    """(tag, content) of the elements that fill ``data`` exactly; None if their lengths do not add up."""
-    found, at = [], 0
-    while at < len(data):
-        read = element(data, at)
-        if not read or read[2] > len(data):
+def elements(read: Read, at: int, end: int) -> list[tuple[int, int, int]] | None:
+    """The elements that fill the bytes from ``at`` to ``end`` exactly; None if their lengths do not add up or no key has so many."""
+    found = []
+    while at < end:
+        part = element(read, at)
+        if not part or part[2] > end or len(found) == MOST_ELEMENTS:
             return None
-        tag, start, at = read
-        found.append((tag, data[start:at]))
+        found.append(part)
+        at = part[2]
     return found
 
 
-def openssh_length(data: bytes) -> int:
+def openssh_length(read: Read, most: int) -> int:
     """The bytes of an OpenSSH key by its own lengths: three names, the number of keys, the public keys and the private part."""
 
     def number(at: int) -> int:
-        return int.from_bytes(data[at : at + 4])
+        return int.from_bytes(read(at, 4))
 
     at = len(OPENSSH)
     for _ in range(3):
         at += 4 + number(at)
     left, at = number(at) + 1, at + 4
-    while left and at < len(data):
+    while left and at < most:
         left, at = left - 1, at + 4 + number(at)
     return at
 
 
-def is_private_key(data: bytes) -> bool:
+def is_private_key(read: Read, length: int) -> bool:
     """One sequence of a small version number and then the key: its numbers, or an algorithm and wrapped octets."""
-    outer = elements(data)
+    outer = elements(read, 0, length)
     if not outer or len(outer) != 1 or outer[0][0] != SEQUENCE:
         return False
-    inner = elements(outer[0][1])
-    if not inner or len(inner) < 2 or inner[0][0] != INTEGER or inner[0][1] not in (b"\0", b"\1"):
+    inner = elements(read, *outer[0][1:])
+    if not inner or len(inner) < 2:
+        return False
+    (tag, start, end), (_, key_start, key_end) = inner[:2]
+    if tag != INTEGER or end - start != 1 or read(start, 1) not in (b"\0", b"\1"):
         return False
-    tags = [tag for tag, _ in inner[1:]]
-    wrapped = tags[:2] == [SEQUENCE, OCTETS] and bool(elements(inner[1][1]))
+    tags = [tag for tag, _, _ in inner[1:]]
+    wrapped = tags[:2] == [SEQUENCE, OCTETS] and bool(elements(read, key_start, key_end))
     numbers = len(tags) >= 5 and set(tags) == {INTEGER}
-    return wrapped or numbers or (tags[0] == OCTETS and len(inner[1][1]) >= 16)
+    return wrapped or numbers or (tags[0] == OCTETS and key_end - key_start >= 16)
 
 
 def secret_spans(text: Column) -> Column:

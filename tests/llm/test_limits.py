@@ -9,7 +9,7 @@ from time import perf_counter
 
 from pyspark.sql import functions as F
 
-from callrecon.llm import chat, personal, quality, sharding, toxicity
+from callrecon.llm import chat, personal, quality, secrets, sharding, toxicity
 
 
 def test_a_turn_of_25_million_characters_is_formatted(spark):
@@ -26,6 +26,12 @@ def test_runs_of_digits_take_time_in_proportion():
     assert perf_counter() - started < 20
 
 
+def test_lines_like_the_start_of_a_key_take_time_in_proportion():
+    started = perf_counter()
+    assert secrets.find_secrets("\n".join(["MIIEowIBAAKCAQEA" + "A" * 48] * 16_000)) == []
+    assert perf_counter() - started < 20
+
+
 def test_cut_stretches_give_the_same_segments():
     r = random.Random(1)
     weights = {f"{kind} {f}": r.uniform(-1, 2) for kind in personal.KINDS for f in ("any", "groups 2", "groups 3", "digits 10", "digits 8", "signs -")}
