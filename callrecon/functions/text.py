@@ -171,6 +171,24 @@ def clean_answer(c: Column | str) -> Column:
     return unwrap_list_literal(nullify_token(c, "blank"))
 
 
+# A string in single or double quotes, which a backslash may escape inside; and a list of such strings.
+_QUOTED = r"""(?s:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
+_QUOTED_LIST = rf"(?U)^\s*+\[\s*+(?:{_QUOTED}\s*+(?:,\s*+{_QUOTED}\s*+)*+)?+\]\s*+\z"
+
+
+def answer_options(c: Column | str) -> Column:
+    """The distinct choices in a stored answer, trimmed and in lower case.
+
+    "['Wood', 'Charcoal']" holds two; any text that is no list of quoted strings
+    is one.  Blank choices and the placeholder 'blank' are none, and so is NULL.
+    """
+    c = _col(c)
+    quoted = F.transform(F.regexp_extract_all(c, F.lit(_QUOTED), F.lit(0)), lambda q: F.substring(q, F.lit(2), F.length(q) - 2))
+    listed = F.transform(quoted, lambda q: F.regexp_replace(q, r"""\\(['"\\])""", "$1"))
+    options = F.transform(F.when(c.rlike(_QUOTED_LIST), listed).otherwise(F.array(c)), lambda o: F.lower(strip(o)))
+    return F.array_distinct(F.filter(options, lambda o: ~o.isin("", "blank")))
+
+
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callrecon.config import REPORTING
 from callrecon.functions.text import digits_only, split_name
+from callrecon.operators.order import running_within
 from callrecon.plans import calls as plan
 from callrecon.sources.tables import Sources, read_table
 
@@ -76,3 +77,41 @@ def unmatched_calls_after_cleaning(spark: SparkSession, folder: str) -> DataFram
     missed = c.join(raw, c["phone"] == raw["__raw"], "left_anti").withColumn("digits", digits_only("phone"))
     missed = missed.filter(F.col("digits") != "")
     return missed.join(digit_keys, missed["digits"] == digit_keys["__d"], "left_semi").select("call_id", "phone", "digits")
+
+
+def call_attempts_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sales verification's recorded call attempts beside the calls that the log holds for it.
+
+    A call belongs to its phone's latest verification up to then.  Numbering a
+    phone's verifications along its timeline tells which one that is, so calls
+    are never paired with verifications.
+    """
+    rows = plan.sales_verification_rows(read_table(spark, folder, "sales_verification"), REPORTING).select(
+        F.col("id").alias("verification_id"),
+        F.col("main_contact").alias("phone"),
+        "cx_agent",
+        F.col("call_attempts").cast("bigint").alias("recorded_attempts"),
+        "created_at",
+    )
+    calls = read_table(spark, folder, "calls_report_accumulated").dropDuplicates(["id"])
+    # A call at the very moment of a verification belongs to it, so it comes after it.
+    events = rows.select("phone", F.col("created_at").alias("at"), F.lit(0).alias("is_call"), F.col("verification_id").alias("id")).union(
+        calls.select(digits_only("phone"), "created_at", F.lit(1), "id")
+    )
+    events = events.where(F.col("phone") != "").withColumn("opens", 1 - F.col("is_call"))
+    placed = running_within(events, "phone", ["at", "is_call", "id"], total="opens", last="at")
+    called = F.when(F.col("is_call") == 1, F.col("at"))
+    logged = (
+        placed.groupBy("phone", (F.col("total_before") + F.col("opens")).alias("turn"))
+        .agg(
+            F.max(F.when(F.col("is_call") == 0, F.col("id"))).alias("verification_id"),
+            F.count(called).alias("calls"),
+            F.min(called).alias("first_call_at"),
+            F.max(called).alias("last_call_at"),
+        )
+        .where(F.col("verification_id").isNotNull())
+        .drop("phone", "turn")
+    )
+    out = rows.join(logged, "verification_id", "left").withColumn("logged_calls", F.coalesce("calls", F.lit(0)).cast("bigint"))
+    difference = (F.col("logged_calls") - F.col("recorded_attempts")).alias("difference")
+    return out.select("verification_id", "phone", "cx_agent", "recorded_attempts", "logged_calls", difference, "first_call_at", "last_call_at")

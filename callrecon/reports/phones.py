@@ -19,6 +19,9 @@ PHONE_COLUMNS = {
     "registrations_surveys": "main_contact",
 }
 
+# The fewest digits of a phone after its leading 0 or calling code.
+LEAST_NATIONAL_DIGITS = 8
+
 
 def stored_phones(spark: SparkSession, folder: str) -> DataFrame:
     """(source_table, row_id, raw_phone) for every row of every phone-holding source."""
@@ -93,3 +96,27 @@ def customer_timeline(spark: SparkSession, folder: str) -> DataFrame:
         "source_id",
         (micros.cast("double") / 86_400_000_000).alias("days_since_previous"),
     )
+
+
+def local_phone_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Phones stored in local form (one leading 0) with the stored international number that ends like them.
+
+    Each distinct phone is listed under the national number it may hold: a local
+    one without its 0, any other without a calling code of one to three digits.
+    """
+    per_phone = phone_digits(spark, folder).groupBy("digits").agg(F.count(F.lit(1)).alias("rows"))
+    digits = F.col("digits")
+
+    def form(national: Column, local: Column, rows: Column, international: Column) -> Column:
+        return F.struct(national.alias("national"), local.alias("local"), rows.alias("rows"), international.alias("international"))
+
+    nothing = F.lit(None)
+    local = F.array(form(F.substr(digits, F.lit(2)), digits, F.col("rows"), nothing.cast("string")))
+    others = F.array(*[form(F.substr(digits, F.lit(n + 1)), nothing.cast("string"), nothing.cast("bigint"), digits) for n in (1, 2, 3)])
+    forms = per_phone.select(F.inline(F.when(digits.startswith("0"), local).otherwise(others)))
+    usable = (F.length("national") >= LEAST_NATIONAL_DIGITS) & ~F.col("national").startswith("0")
+    found = forms.where(usable).groupBy("national").agg(
+        F.max("local").alias("local_phone"), F.max("rows").alias("rows"), F.count("international").alias("candidates"), F.max("international").alias("found")
+    )
+    only = F.when(F.col("candidates") == 1, F.col("found")).alias("international_phone")
+    return found.where(F.col("local_phone").isNotNull()).select("local_phone", only, "candidates", "rows")

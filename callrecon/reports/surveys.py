@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callrecon.config import REPORTING
-from callrecon.functions.text import clean_answer, column_name_expr, strip_leading_plus
+from callrecon.functions.text import answer_options, clean_answer, column_name_expr, strip_leading_plus
 from callrecon.plans import surveys as plan
+from callrecon.sources.lake import reliable_checkpoint
 from callrecon.sources.tables import Sources, read_table
 
 
@@ -73,3 +74,26 @@ def orphan_survey_responses(spark: SparkSession, folder: str) -> DataFrame:
     no_c, no_q = F.col("__has_c").isNull(), F.col("__has_q").isNull()
     missing = F.when(no_c & no_q, "both").when(no_c, "contact").when(no_q, "question")
     return j.filter(no_c | no_q).select("response_id", missing.alias("missing"))
+
+
+def survey_results(spark: SparkSession, folder: str) -> DataFrame:
+    """How many contacts gave each answer to each question, and their share of those who answered it.
+
+    A contact's latest response to a question counts; each choice of a multiple
+    choice counts by itself.
+    """
+    questions = read_table(spark, folder, "survey_questions").select("survey_id", F.col("id").alias("question_id"), "question")
+    latest = (
+        read_table(spark, folder, "survey_responses")
+        .groupBy("contact_id", F.col("survey_question_id").alias("question_id"))
+        .agg(F.max_by(F.struct("answer"), "id")["answer"].alias("answer"))
+        .withColumn("options", answer_options("answer"))
+        .where(F.size("options") > 0)
+    )
+    # One more entry per contact, NULL, counts those who gave any answer.
+    entries = F.concat("options", F.array(F.lit(None).cast("string")))
+    counts = latest.select("question_id", F.explode(entries).alias("option")).groupBy("question_id", "option").agg(F.count(F.lit(1)).alias("respondents"))
+    counts = reliable_checkpoint(counts)
+    answered = counts.where(F.col("option").isNull()).select("question_id", F.col("respondents").alias("answered"))
+    out = counts.where(F.col("option").isNotNull()).join(questions.join(answered, "question_id"), "question_id")
+    return out.select("survey_id", "question_id", "question", "option", "respondents", (F.col("respondents") / F.col("answered")).alias("share"))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callrecon.config import REPORTING
-from callrecon.functions.text import full_name, standard_country
+from callrecon.functions.text import full_name, normalize_status, standard_country
 from callrecon.operators.keys import latest_per_key
 from callrecon.operators.order import numbered_in_order
 from callrecon.plans import calls as plan
+from callrecon.sources.lake import reliable_checkpoint
 from callrecon.sources.tables import read_table, table_path
 
 
@@ -153,3 +154,42 @@ def phone_keyed_sources(spark: SparkSession, folder: str) -> DataFrame:
         df = resolve_key(spark.read.parquet(table_path(folder, table)), ["phone", "main_contact"], "phone")
         parts.append(df.select(F.lit(table).alias("source_table"), "id", "phone"))
     return parts[0].unionByName(parts[1])
+
+
+def status_trend_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Phones at each call status at the end of each month, and how many of them were new.
+
+    A phone keeps its status until its next verification.  Only the months in
+    which phones move from one status to another are counted, and running sums
+    per status give the rest, so no phone is listed month after month.
+    """
+    rows = plan.sales_verification_rows(_verifications(spark, folder), REPORTING).filter(F.col("main_contact") != "")
+    status = normalize_status("recent_disposition", REPORTING.status_recodes)
+    ends = rows.groupBy("main_contact", F.trunc("created_at", "month").alias("month")).agg(
+        F.max_by(status, F.struct("created_at", "id")).alias("status")
+    )
+    before = F.lag("status").over(Window.partitionBy("main_contact").orderBy("month"))
+
+    def move(to: str, phones: int, new: Column) -> Column:
+        return F.struct(F.col(to).alias("status"), F.lit(phones).alias("phones"), new.alias("new"))
+
+    arrived = move("status", 1, F.col("before").isNull().cast("int"))
+    moves = F.when(F.col("before").isNull(), F.array(arrived)).otherwise(F.array(arrived, move("before", -1, F.lit(0))))
+    changes = reliable_checkpoint(
+        ends.withColumn("before", before)
+        .select("month", F.inline(moves))
+        .groupBy("month", "status")
+        .agg(F.sum("phones").alias("change"), F.sum("new").alias("new"))
+    )
+    last = F.lit(changes.agg(F.max("month")).first()[0]).cast("date")
+    by_month = Window.partitionBy("status").orderBy("month")
+    standing = changes.select(
+        "status",
+        "new",
+        F.col("month").alias("since"),
+        F.sum("change").over(by_month).alias("phones"),
+        F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last).alias("until"),
+    ).where("phones > 0")
+    months = F.explode(F.sequence("since", "until", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    new_phones = F.when(F.col("month") == F.col("since"), F.col("new")).otherwise(0).alias("new_phones")
+    return standing.select("*", months).select("month", "status", "phones", new_phones)
