@@ -11,18 +11,29 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callrecon.config import REPORTING, RunConfig
 from callrecon.functions.text import clean_answer_sql, standard_country, strip_leading_plus
 from callrecon.operators.columns import map_string_columns_sql
 from callrecon.operators.keys import fill_from_lookup, latest_per_key
-from callrecon.operators.reshape import checklist_names, checklist_values, stored_items
-from callrecon.plans.calls import latest_call_report, sales_verification_rows, sales_verifications
+from callrecon.operators.reshape import ITEMS, checklist_names, checklist_values, stored_items
+from callrecon.plans.calls import REPORT_COLUMNS, latest_call_report, sales_verification_rows, sales_verifications
 from callrecon.plans.surveys import answer_columns, survey_answers_wide
 from callrecon.sources.tables import Sources
 
+RECORD = "__record"
+
+# Columns that decide which record wins, that a call row supplies itself, or that the
+# lookup of team leaders needs.  The others are attached to the winning rows.
+_DECIDED_FIRST = ("id", "updated_at", "first_name", "last_name", "source_callsheet", "survey_id", "team_leader")
+
+
+def _record_key() -> Column:
+    """What tells verifications apart; as one value it also matches where a part is NULL."""
+    return F.struct("id", "main_contact", "created_at")
+
 
 @dataclass(frozen=True)
 class DetailShape:
@@ -35,7 +46,8 @@ class DetailShape:
 
 def detail_shape(sources: Sources, cfg: RunConfig = REPORTING) -> DetailShape:
     """Parse and store the checklists, and find their item names and the question columns."""
-    items = stored_items(sales_verifications(sources.verifications, cfg), "metadata")
+    records = sales_verifications(sources.verifications, cfg).withColumn(RECORD, _record_key())
+    items = stored_items(records, "metadata", key=RECORD)
     names = checklist_names(items, cfg.required_checklist_items, cfg.known_optional_checklist_items)
     return DetailShape(answer_columns(sources.questions, cfg), names, items)
 
@@ -50,15 +62,20 @@ def verification_detail(sources: Sources, cfg: RunConfig = REPORTING, shape: Det
     and ``checklist_<item>_updated_to`` per checklist item.  ``id`` is the
     call id on call rows and the verification id on verification rows.
 
-    The checklist documents take no part in the joins: they are parsed where they
-    are read, and the winning rows look their items up by verification id.
+    Which record wins is settled on the few columns that decide it.  Only then is the
+    rest of the record attached, so that its many columns are shuffled once, however
+    large the tables are that the joins look up.  The checklist documents take no part:
+    they are parsed where they are read, and the winning rows look their items up.
     Ties on updated_at go to call rows, then the higher id, then the
     higher verification id.
     """
     shape = shape or detail_shape(sources, cfg)
-    svr = sales_verification_rows(sources.verifications, cfg)
-    calls = latest_call_report(sources.calls, sources.verifications, cfg)
-    rows = svr.unionByName(calls, allowMissingColumns=True)
+    records = sales_verifications(sources.verifications, cfg)
+    # In place of its document, each row carries the key of the verification that it came from.
+    keyed = records.withColumn("metadata", _record_key())
+    svr = sales_verification_rows(keyed, cfg)
+    calls = latest_call_report(sources.calls, keyed, cfg)
+    rows = svr.unionByName(calls, allowMissingColumns=True).withColumnRenamed("metadata", RECORD)
     rows = rows.withColumnRenamed("main_contact", "phone").withColumn("phone", strip_leading_plus("phone"))
     order = [
         F.desc_nulls_last("updated_at"),
@@ -66,18 +83,20 @@ def verification_detail(sources: Sources, cfg: RunConfig = REPORTING, shape: Det
         F.desc("id"),
         F.desc(F.coalesce(F.col("verification_id"), F.col("id"))),
     ]
-    latest = latest_per_key(rows.drop("metadata"), "phone", order)
-    items = shape.checklist_items.withColumnRenamed("id", "__verification")
-    of_row = F.coalesce(F.col("verification_id"), F.col("id")) == F.col("__verification")
-    latest = latest.join(items, of_row, "left").drop("__verification", "verification_id")
+    latest = latest_per_key(rows.select("phone", *_DECIDED_FIRST, "verification_id", RECORD), "phone", order).drop("verification_id")
+    latest = map_string_columns_sql(latest, clean_answer_sql, skip=("phone", "source_callsheet"))
+    registrations = sources.registrations.select("id", "team_leader")
+    latest = fill_from_lookup(latest, registrations, ("survey_id", "id"), "team_leader", "team_leader")
     answers = survey_answers_wide(sources.contacts, sources.questions, sources.responses, cfg, shape.answer_columns)
     answer_names = [c for c in answers.columns if c != "phone"]
-    clash = sorted(set(answer_names) & set(latest.columns))
+    record_names = [c for c in REPORT_COLUMNS if c not in ("main_contact", "metadata")]
+    clash = sorted(set(answer_names) & {*record_names, "source_callsheet"})
     if clash:
         raise ValueError(f"answer columns clash with detail columns: {clash}")
-    joined = latest.join(answers, "phone", "left")
-    flat = checklist_values(joined, shape.checklist_names)
-    cleaned = map_string_columns_sql(flat, clean_answer_sql, skip=("phone", "source_callsheet"))
-    cleaned = cleaned.withColumn("country", standard_country("country", cfg.country_recodes, cfg.country_vocabulary))
-    registrations = sources.registrations.select("id", "team_leader")
-    return fill_from_lookup(cleaned, registrations, ("survey_id", "id"), "team_leader", "team_leader")
+    attached = [c for c in record_names if c not in _DECIDED_FIRST]
+    rest = latest_per_key(records.select(_record_key().alias(RECORD), "updated_at", *attached), RECORD, [F.desc_nulls_last("updated_at")])
+    joined = latest.join(answers, "phone", "left").join(rest.drop("updated_at"), RECORD).join(shape.checklist_items, RECORD, "left")
+    ordered = joined.select("phone", *record_names, "source_callsheet", *[F.col(f"`{c}`") for c in answer_names], ITEMS)
+    flat = checklist_values(ordered, shape.checklist_names)
+    cleaned = map_string_columns_sql(flat, clean_answer_sql, skip=("phone", *_DECIDED_FIRST))
+    return cleaned.withColumn("country", standard_country("country", cfg.country_recodes, cfg.country_vocabulary))

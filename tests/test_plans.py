@@ -13,6 +13,25 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(df, column: str) -> int:
+    """How many shuffles of the plan carry ``column``."""
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(mode)
+    return len(re.findall(rf"^\(\d+\) Exchange\nInput \[\d+\]: .*\b{column}#", text, re.M))
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Plans as for tables that are too large to be broadcast, with all columns named."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
 REPORTS = [
     calls.latest_call_report,
     calls.calls_matched_to_verifications,
@@ -32,6 +51,10 @@ def test_no_python_and_no_single_partition_window(spark, small, report):
         assert not window.rstrip().endswith("[]]"), window
 
 
+def test_detail_shuffles_whole_records_once(spark, small, large_tables):
+    assert shuffles_of(sheet.verification_detail(spark, small), "notes") == 1
+
+
 def test_cutoff_filter_reaches_the_scan(spark, small):
     plan = plan_of(surveys.contacts_since_cutoff(spark, small))
     assert re.search(r"PushedFilters: \[.*GreaterThan\(created_at,2025-01-01T00:00\)", plan)
