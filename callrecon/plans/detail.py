@@ -28,6 +28,7 @@ RECORD = "__record"
 # Columns that decide which record wins, that a call row supplies itself, or that the
 # lookup of team leaders needs.  The others are attached to the winning rows.
 _DECIDED_FIRST = ("id", "updated_at", "first_name", "last_name", "source_callsheet", "survey_id", "team_leader")
+_RECORD_COLUMNS = tuple(c for c in REPORT_COLUMNS if c not in ("main_contact", "metadata"))
 
 
 def _record_key() -> Column:
@@ -37,19 +38,26 @@ def _record_key() -> Column:
 
 @dataclass(frozen=True)
 class DetailShape:
-    """The data-dependent columns of a detail table, and the stored checklist items that they come from."""
+    """What versions of a detail table share.
+
+    These are its data-dependent columns, the stored checklist items that they come
+    from, and the verification columns that winning records get attached.
+    """
 
     answer_columns: list
     checklist_names: list
     checklist_items: DataFrame
+    records: DataFrame
 
 
 def detail_shape(sources: Sources, cfg: RunConfig = REPORTING) -> DetailShape:
     """Parse and store the checklists, and find their item names and the question columns."""
-    records = sales_verifications(sources.verifications, cfg).withColumn(RECORD, _record_key())
-    items = stored_items(records, "metadata", key=RECORD)
+    verifications = sales_verifications(sources.verifications, cfg).withColumn(RECORD, _record_key())
+    items = stored_items(verifications, "metadata", key=RECORD)
     names = checklist_names(items, cfg.required_checklist_items, cfg.known_optional_checklist_items)
-    return DetailShape(answer_columns(sources.questions, cfg), names, items)
+    attached = [c for c in _RECORD_COLUMNS if c not in _DECIDED_FIRST]
+    records = latest_per_key(verifications.select(RECORD, "updated_at", *attached), RECORD, [F.desc_nulls_last("updated_at")])
+    return DetailShape(answer_columns(sources.questions, cfg), names, items, records.drop("updated_at"))
 
 
 def verification_detail(sources: Sources, cfg: RunConfig = REPORTING, shape: DetailShape | None = None) -> DataFrame:
@@ -70,9 +78,8 @@ def verification_detail(sources: Sources, cfg: RunConfig = REPORTING, shape: Det
     higher verification id.
     """
     shape = shape or detail_shape(sources, cfg)
-    records = sales_verifications(sources.verifications, cfg)
     # In place of its document, each row carries the key of the verification that it came from.
-    keyed = records.withColumn("metadata", _record_key())
+    keyed = sources.verifications.withColumn("metadata", _record_key())
     svr = sales_verification_rows(keyed, cfg)
     calls = latest_call_report(sources.calls, keyed, cfg)
     rows = svr.unionByName(calls, allowMissingColumns=True).withColumnRenamed("metadata", RECORD)
@@ -89,14 +96,11 @@ def verification_detail(sources: Sources, cfg: RunConfig = REPORTING, shape: Det
     latest = fill_from_lookup(latest, registrations, ("survey_id", "id"), "team_leader", "team_leader")
     answers = survey_answers_wide(sources.contacts, sources.questions, sources.responses, cfg, shape.answer_columns)
     answer_names = [c for c in answers.columns if c != "phone"]
-    record_names = [c for c in REPORT_COLUMNS if c not in ("main_contact", "metadata")]
-    clash = sorted(set(answer_names) & {*record_names, "source_callsheet"})
+    clash = sorted(set(answer_names) & {*_RECORD_COLUMNS, "source_callsheet"})
     if clash:
         raise ValueError(f"answer columns clash with detail columns: {clash}")
-    attached = [c for c in record_names if c not in _DECIDED_FIRST]
-    rest = latest_per_key(records.select(_record_key().alias(RECORD), "updated_at", *attached), RECORD, [F.desc_nulls_last("updated_at")])
-    joined = latest.join(answers, "phone", "left").join(rest.drop("updated_at"), RECORD).join(shape.checklist_items, RECORD, "left")
-    ordered = joined.select("phone", *record_names, "source_callsheet", *[F.col(f"`{c}`") for c in answer_names], ITEMS)
+    joined = latest.join(answers, "phone", "left").join(shape.records, RECORD).join(shape.checklist_items, RECORD, "left")
+    ordered = joined.select("phone", *_RECORD_COLUMNS, "source_callsheet", *[F.col(f"`{c}`") for c in answer_names], ITEMS)
     flat = checklist_values(ordered, shape.checklist_names)
     cleaned = map_string_columns_sql(flat, clean_answer_sql, skip=("phone", *_DECIDED_FIRST))
     return cleaned.withColumn("country", standard_country("country", cfg.country_recodes, cfg.country_vocabulary))

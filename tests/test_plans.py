@@ -55,6 +55,13 @@ def test_detail_shuffles_whole_records_once(spark, small, large_tables):
     assert shuffles_of(sheet.verification_detail(spark, small), "notes") == 1
 
 
+def test_compared_versions_share_the_shuffled_records(spark, small, large_tables):
+    changes = sheet.verification_detail_changes(spark, small)
+    assert shuffles_of(changes, "notes") == 2
+    changes.collect()
+    assert re.search(r"ReusedExchange \[.*\bnotes#", plan_of(changes))
+
+
 def test_cutoff_filter_reaches_the_scan(spark, small):
     plan = plan_of(surveys.contacts_since_cutoff(spark, small))
     assert re.search(r"PushedFilters: \[.*GreaterThan\(created_at,2025-01-01T00:00\)", plan)
